@@ -139,7 +139,9 @@ def build_dim_date(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: Dat
     )
 
 
-def job_date_spine(dim_date: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Calendar dates with at least one job: the grain of every daily KPI."""
-    job_keys = jobs.select("date_key").distinct()
+def job_date_spine(dim_date: DataFrame, job_keys: DataFrame) -> DataFrame:
+    """Calendar dates with at least one job: the grain of every daily KPI.
+
+    ``job_keys`` holds the ``date_key`` of jobs (repeats allowed).
+    """
     return dim_date.join(job_keys, "date_key", "left_semi").select("date", "date_key")

@@ -77,6 +77,16 @@ def events_daily(events: DataFrame) -> DataFrame:
     )
 
 
+def fact_days(jobs: DataFrame, comms: DataFrame, incidents: DataFrame, events: DataFrame) -> DataFrame:
+    """Every fact's counters per ``date_key`` over all dates any fact has (one row per day)."""
+    out = (jobs_daily(jobs)
+           .join(comms_daily(comms), "date_key", "full_outer")
+           .join(incidents_daily(incidents), "date_key", "full_outer")
+           .join(events_daily(events), "date_key", "full_outer"))
+    return out.where(F.col("date_key").isNotNull()).fillna({**DAILY_DEFAULTS, "hours_saved": 0.0,
+                                                            "gbp_saved": 0.0})
+
+
 DAILY_DEFAULTS = {
     "jobs": 0, "delivered_jobs": 0, "on_time_jobs": 0, "status_delivered": 0,
     "missing_delivered": 0, "duplicate_sum": 0, "job_null_cells": 0, "job_violations": 0,
@@ -86,14 +96,9 @@ DAILY_DEFAULTS = {
 }
 
 
-def spine_daily(spine: DataFrame, jobs: DataFrame, comms: DataFrame,
-                incidents: DataFrame) -> DataFrame:
+def spine_daily(spine: DataFrame, days: DataFrame) -> DataFrame:
     """Per job date: the job, comm and incident counters of that ``date_key``."""
-    out = (spine
-           .join(jobs_daily(jobs), "date_key", "left")
-           .join(comms_daily(comms), "date_key", "left")
-           .join(incidents_daily(incidents), "date_key", "left"))
-    return out.fillna(DAILY_DEFAULTS)
+    return spine.join(days, "date_key", "left").fillna(DAILY_DEFAULTS)
 
 
 def trailing_sums(daily: DataFrame, value_cols: list[str], days: int, spine: DataFrame) -> DataFrame:

@@ -59,9 +59,15 @@ class OpsMart:
         return clean.build_dim_date(self.raw("fact_jobs"), self.raw("fact_comms"),
                                     self.raw("fact_incidents"), self.raw("fact_automation_events"))
 
+    @cached_property
+    def fact_days(self) -> DataFrame:
+        """Per-day counters of all four facts over every date (materialized: one row per day)."""
+        return materialize(daily.fact_days(self.jobs, self.comms, self.incidents, self.events), "fact_days")
+
     @cached_property
     def spine(self) -> DataFrame:
-        return clean.job_date_spine(self.dim_date, self.jobs)
+        job_keys = self.fact_days.where(F.col("jobs") > 0).select("date_key")
+        return clean.job_date_spine(self.dim_date, job_keys)
 
     def dim(self, name: str) -> DataFrame:
         return self.raw(name)
@@ -77,16 +83,16 @@ class OpsMart:
     # per-day counters ----------------------------------------------------------------------
     @cached_property
     def spine_daily(self) -> DataFrame:
-        """Per job date counters of jobs, comms and incidents (materialized: one row per day)."""
-        return materialize(daily.spine_daily(self.spine, self.jobs, self.comms, self.incidents))
+        """Per job date counters of jobs, comms and incidents."""
+        return daily.spine_daily(self.spine, self.fact_days)
 
     @cached_property
     def comms_by_day(self) -> DataFrame:
-        return daily.comms_daily(self.comms)
+        return self.fact_days.select("date_key", "comm_minutes")
 
     @cached_property
     def events_by_day(self) -> DataFrame:
-        return daily.events_daily(self.events)
+        return self.fact_days.select("date_key", "hours_saved", "gbp_saved")
 
     # quality -------------------------------------------------------------------------------
     @cached_property
@@ -139,7 +145,7 @@ class OpsMart:
             self.dq_overall, kpis.framework_adoption_pct(self.definitions),
             kpis.requests_per_day(self.usage_log, self.spine),
             kpis.mean_rating_per_day(self.feedback_judged.where("accepted"), self.spine))
-        return materialize(wide)
+        return wide
 
     @cached_property
     def automation_savings(self) -> DataFrame:
@@ -147,7 +153,8 @@ class OpsMart:
 
     @cached_property
     def kpi_daily(self) -> DataFrame:
-        return kpis.kpi_long(self.kpi_wide, self.definitions)
+        """The governed long KPI table (materialized: KPIs x days rows)."""
+        return materialize(kpis.kpi_long(self.kpi_wide, self.definitions), "kpi_daily")
 
     # anomalies -----------------------------------------------------------------------------
     def scored(self, window_days: int = 14, min_history: int | None = None) -> DataFrame:
@@ -162,7 +169,7 @@ class OpsMart:
     @cached_property
     def anomalies(self) -> DataFrame:
         """Anomalies at the default settings (materialized: at most one row per KPI and day)."""
-        return materialize(self.detect())
+        return materialize(self.detect(), "anomalies")
 
     # star and segment statistics -------------------------------------------------------------
     def _dims(self):
@@ -196,7 +203,7 @@ class OpsMart:
         """Both rate KPIs' per-day segment counts (materialized: days x segments rows)."""
         sla = self.sla_segment_stats.withColumn("kpi_name", F.lit(drivers.SLA_KPI))
         exc = self.exception_segment_stats.withColumn("kpi_name", F.lit(drivers.EXCEPTION_KPI))
-        return materialize(sla.unionByName(exc))
+        return materialize(sla.unionByName(exc), "segment_stats")
 
     @cached_property
     def segment_vs_baseline(self) -> DataFrame:
@@ -208,7 +215,7 @@ class OpsMart:
 
     @cached_property
     def driver_contributions(self) -> DataFrame:
-        return materialize(drivers.driver_contributions(self.segment_vs_baseline))
+        return materialize(drivers.driver_contributions(self.segment_vs_baseline), "contributions")
 
     @cached_property
     def driver_evidence(self) -> DataFrame:

@@ -40,21 +40,25 @@ def work_root(spark: SparkSession) -> str:
     return shared.rstrip("/") + "/kpiforge"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut a small result's lineage by checkpointing it to the shared checkpoint folder.
-
-    Used on per-day results (bounded by the number of days, not by data
-    volume) that many later steps read, so those steps plan and run against
-    a stored table instead of re-deriving it from the raw facts.  Without a
-    checkpoint folder the frame is returned unchanged.
+def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
+    """Store a small, often-read result as a table in the shared checkpoint folder and read it back.
+
+    Used on per-day results (bounded by the number of days and segments,
+    not by data volume) that many later steps read: those steps then plan
+    and run against a stored table instead of re-deriving it from the raw
+    facts, and a lost executor cannot force the raw facts to be re-read.
+    A written table costs one job, where ``checkpoint()`` recomputes its
+    input once more to save it.  Without a shared folder the frame is
+    returned unchanged.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared:
-            return df
-        spark.sparkContext.setCheckpointDir(shared)
-    return df.checkpoint(eager=True)
+    try:
+        root = work_root(spark)
+    except RuntimeError:
+        return df
+    path = f"{root}/materialized/{new_run_id()}-{label}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def input_slug(raw_dir: str) -> str:
