@@ -76,7 +76,9 @@ def inject_scenarios(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: D
     ``incident_burst`` adds ``magnitude`` incidents to each job of a product
     that day; ``missing_delivery`` drops the delivered date of a ``share`` of
     a site's delivered jobs that day and re-sends some as flagged copies.
-    Scenario rows are few and are broadcast to the facts they perturb.
+    A scenario may span several rows (one per product or carrier it hits);
+    its registry row appears once.  Scenario rows are few and are broadcast
+    to the facts they perturb.
     """
     spec = F.broadcast(scenarios)
 
@@ -122,7 +124,7 @@ def inject_scenarios(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: D
               .withColumn("duplicate_flag", F.lit(1).cast("bigint")))
     jobs = cleared.select(*raw_jobs.columns).unionByName(copies.select(*raw_jobs.columns))
 
-    registry = scenarios.select(*REGISTRY_COLUMNS)
+    registry = scenarios.select(*REGISTRY_COLUMNS).distinct()
     return jobs, comms, incidents, registry
 
 

@@ -127,3 +127,72 @@ def alert_payloads(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = OpsMart(spark, raw_dir)
     return rules.alert_payloads(m.rule_matches, m.anomalies, m.rule_registry).select(
         "rule_id", "kpi_name", "date", "idempotency_key", "payload")
+
+
+# questions -----------------------------------------------------------------------------------
+
+QUESTION_SCHEMA = "question_id string, question string, kpi_name string, date date, role string"
+
+
+def answer_questions(mart: OpsMart, questions: DataFrame) -> DataFrame:
+    """Route each question to an intent, KPI and date and answer it from the matching query.
+
+    The KPI defaults to the SLA breach rate and the date to the KPI's newest
+    day.  Access is checked on the KPI asked about and, for 'worst segments',
+    also on the KPI whose data the answer reads.  Each intent's answer rows
+    are computed once for all questions of that intent and serialized to JSON.
+    """
+    from kpiforge.operators.drivers import SLA_KPI
+    latest = mart.kpi_daily.groupBy("kpi_name").agg(F.max("date").alias("_latest"))
+    q = (questions
+         .withColumn("intent", explain.route_intent(F.col("question")))
+         .withColumn("kpi_name", F.coalesce(F.col("kpi_name"), F.lit(SLA_KPI)))
+         .join(latest, "kpi_name", "left")
+         .withColumn("date", F.coalesce(F.col("date"), F.col("_latest")))
+         .withColumn("_read_kpi", F.when(F.col("intent") == "worst_segments",
+                                         explain.worst_segments_kpi(F.col("kpi_name")))))
+    grants = access.role_grants(mart.spark)
+    ok_kpi = grants.select("role", "kpi_name", F.lit(True).alias("_ok1"))
+    ok_read = grants.select("role", F.col("kpi_name").alias("_read_kpi"), F.lit(True).alias("_ok2"))
+    q = q.join(ok_kpi, ["role", "kpi_name"], "left").join(ok_read, ["role", "_read_kpi"], "left")
+    allowed = F.coalesce("_ok1", F.lit(False)) & (F.col("_read_kpi").isNull() | F.coalesce("_ok2", F.lit(False)))
+    q = q.withColumn("allowed", allowed)
+
+    keys = ["kpi_name", "date"]
+    targets = q.where("allowed").select("intent", *keys).distinct()
+
+    def for_intent(name):
+        return targets.where(F.col("intent") == name).select(*keys)
+
+    def as_json(rows: DataFrame, group: list[str], label: str) -> DataFrame:
+        cols = [c for c in rows.columns if c not in group]
+        return rows.groupBy(*group).agg(
+            F.to_json(F.array_sort(F.collect_list(F.struct(*cols))), {"ignoreNullFields": "false"})
+            .alias(label))
+
+    why_t = for_intent("why_anomaly").withColumn("request_id", explain.request_ids(for_intent("why_anomaly"),
+                                                                                  "question"))
+    why = as_json(mart.explain_targets(why_t).drop("request_id"), keys, "a_why")
+    top = as_json(mart.top_drivers(5).join(for_intent("top_drivers"), keys, "left_semi")
+                  .drop("segment_delta_share_unadjusted"), keys, "a_top")
+    trend = as_json(explain.kpi_trend(mart.kpi_daily).join(for_intent("trend"), keys, "left_semi"),
+                    keys, "a_trend")
+    changed = as_json(explain.what_changed(mart.kpi_daily).join(for_intent("what_changed"), keys, "left_semi"),
+                      keys, "a_changed")
+    worst_t = for_intent("worst_segments")
+    worst_sla = (mart.worst_sla_segments().join(worst_t.where(F.col("kpi_name") == SLA_KPI).select("date"),
+                                                "date", "left_semi")
+                 .withColumn("kpi_name", F.lit(SLA_KPI)))
+    worst_exc = (mart.worst_exception_segments()
+                 .join(worst_t.where(F.col("kpi_name") != SLA_KPI), "date"))
+    worst = as_json(worst_sla, keys, "a_w1").join(as_json(worst_exc, keys, "a_w2"), keys, "full_outer")
+
+    answered = (q.join(why, keys, "left").join(top, keys, "left").join(trend, keys, "left")
+                .join(changed, keys, "left").join(worst, keys, "left"))
+    answer = (F.when(F.col("intent") == "why_anomaly", F.coalesce("a_why", F.lit("[]")))
+              .when(F.col("intent") == "top_drivers", F.coalesce("a_top", F.lit("[]")))
+              .when(F.col("intent") == "trend", F.coalesce("a_trend", F.lit("[]")))
+              .when(F.col("intent") == "what_changed", F.coalesce("a_changed", F.lit("[]")))
+              .otherwise(F.coalesce("a_w1", "a_w2", F.lit("[]"))))
+    return answered.select("question_id", "intent", "kpi_name", "date", "allowed",
+                           F.when(F.col("allowed"), answer).alias("answer"))

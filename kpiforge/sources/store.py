@@ -93,7 +93,9 @@ class TableStore:
         """Write ``df`` as the new whole version of ``name``; returns its path."""
         run_id = run_id or new_run_id()
         path = f"{self.root}/tables/{name}/v-{run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        # The version folder belongs to this run alone; overwriting only
+        # replaces what an earlier attempt of the same run left behind.
+        df.write.mode("overwrite").parquet(path)
         commit = self.spark.createDataFrame(
             [(name, path, df.schema.json(), datetime.now(timezone.utc), run_id)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
