@@ -114,20 +114,17 @@ def build_dim_date(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: Dat
 
     Dates come from the jobs' booking, promise and delivery text and from the
     event dates of the other feeds; text that does not parse is ignored, and
-    days without activity are absent.  Each source is reduced to its distinct
-    dates before the single shuffle.
+    days without activity are absent.  Each feed is scanned once, and the
+    distinct dates are partially aggregated before the single shuffle.
     """
-    sources = [
-        raw_jobs.select(optional_date(F.col("date")).alias("date")),
-        raw_jobs.select(optional_date(F.col("promised_date")).alias("date")),
-        raw_jobs.select(optional_date(F.col("delivered_date")).alias("date")),
-        raw_comms.select(optional_date(F.col("date")).alias("date")),
-        raw_incidents.select(optional_date(F.col("date")).alias("date")),
-        raw_events.select(optional_date(F.col("date")).alias("date")),
-    ]
-    dates = sources[0]
-    for other in sources[1:]:
-        dates = dates.unionByName(other)
+    def observed(df: DataFrame, cols: list[str]) -> DataFrame:
+        parsed = F.array(*[optional_date(F.col(c)) for c in cols])
+        return df.select(F.explode(parsed).alias("date"))
+
+    dates = (observed(raw_jobs, ["date", "promised_date", "delivered_date"])
+             .unionByName(observed(raw_comms, ["date"]))
+             .unionByName(observed(raw_incidents, ["date"]))
+             .unionByName(observed(raw_events, ["date"])))
     dates = dates.where(F.col("date").isNotNull()).distinct()
     return dates.select(
         date_to_key(F.col("date")).alias("date_key"),

@@ -56,8 +56,10 @@ class OpsMart:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return clean.build_dim_date(self.raw("fact_jobs"), self.raw("fact_comms"),
-                                    self.raw("fact_incidents"), self.raw("fact_automation_events"))
+        """The calendar (materialized: one row per observed day)."""
+        return materialize(clean.build_dim_date(
+            self.raw("fact_jobs"), self.raw("fact_comms"), self.raw("fact_incidents"),
+            self.raw("fact_automation_events")), "dim_date")
 
     @cached_property
     def fact_days(self) -> DataFrame:
