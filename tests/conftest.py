@@ -11,7 +11,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from kpiforge.session import build_session  # noqa: E402
+
+def _session(conf):
+    from kpiforge.session import build_session
+    return build_session("local[8]", conf=conf)
+
 
 
 def data_root() -> Path:
@@ -21,7 +25,7 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="kpiforge-tests-")
-    session = build_session("local[8]", conf={
+    session = _session({
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.kpiforge.workDir": f"{scratch}/work",
