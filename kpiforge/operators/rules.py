@@ -10,11 +10,13 @@ variant type, so malformed text becomes null instead of failing the batch.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.error
 import urllib.request
 from typing import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -174,6 +176,10 @@ def dispatch(outbox: DataFrame, transport: Transport = http_transport) -> DataFr
     idempotency key travels as a header, so a receiver can drop repeats that
     a task retry may cause (delivery is at-least-once).
     """
+    # Ship this module's functions (the transports) with the task, so delivery
+    # works on executors where the package is not installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             statuses, codes, bodies = [], [], []
