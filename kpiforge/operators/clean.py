@@ -76,6 +76,23 @@ def _checked_key(date_text: str, key: str, label: str) -> Column:
     return F.when(required_date(F.col(date_text), label).isNotNull(), F.col(key))
 
 
+def conformed_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Contract columns of a raw fact with date checks, without dropping repeated rows.
+
+    For consumers that only count distinct ids or collect distinct keys,
+    where exact repeated rows cannot change the result: they skip the
+    full-row de-duplication shuffle.
+    """
+    overrides = {"date_key": _checked_key("date", "date_key", f"{table}.date")}
+    if table == "fact_jobs":
+        overrides["promised_date_key"] = _checked_key("promised_date", "promised_date_key",
+                                                      "fact_jobs.promised_date")
+        overrides["value_gbp"] = parse_plain_number(F.col("value_gbp"))
+    if table == "fact_comms":
+        overrides["response_minutes"] = parse_whole_number(F.col("response_minutes"))
+    return _conform(raw, table, overrides)
+
+
 def clean_jobs(raw_jobs: DataFrame) -> DataFrame:
     """Distinct raw jobs with parsed money and checked booking and promise dates."""
     return _conform(raw_jobs.distinct(), "fact_jobs", {

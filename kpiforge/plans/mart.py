@@ -66,10 +66,19 @@ class OpsMart:
         """Per-day counters of all four facts over every date (materialized: one row per day)."""
         return materialize(daily.fact_days(self.jobs, self.comms, self.incidents, self.events), "fact_days")
 
+    def rows_for_distinct(self, table: str) -> DataFrame:
+        """Conformed rows of a fact with repeats kept, for distinct-count consumers only."""
+        return clean.conformed_rows(self.raw(table), table)
+
     @cached_property
     def spine(self) -> DataFrame:
-        job_keys = self.fact_days.where(F.col("jobs") > 0).select("date_key")
-        return clean.job_date_spine(self.dim_date, job_keys)
+        """Job dates (materialized: one row per day).
+
+        The set of job date keys does not depend on dropping repeated rows,
+        so it is read from the date-checked raw keys.
+        """
+        job_keys = self.rows_for_distinct("fact_jobs").select("date_key").distinct()
+        return materialize(clean.job_date_spine(self.dim_date, job_keys), "spine")
 
     def dim(self, name: str) -> DataFrame:
         return self.raw(name)
@@ -198,7 +207,12 @@ class OpsMart:
 
     @cached_property
     def exception_segment_stats(self) -> DataFrame:
-        return star.exception_segment_stats(self.jobs_star)
+        """Distinct counts only, so the star is built from rows with repeats kept."""
+        sites, customers, categories, carriers, products = self._dims()
+        rows = star.jobs_star(self.rows_for_distinct("fact_jobs"), self.dim_date, sites, customers,
+                              carriers, products, categories, self.rows_for_distinct("fact_comms"),
+                              self.rows_for_distinct("fact_incidents"))
+        return star.exception_segment_stats(rows)
 
     @cached_property
     def segment_stats(self) -> DataFrame:
@@ -213,7 +227,7 @@ class OpsMart:
 
     @cached_property
     def spine_keys(self) -> DataFrame:
-        return self.spine_daily.select("date", "date_key")
+        return self.spine
 
     @cached_property
     def driver_contributions(self) -> DataFrame:
@@ -274,8 +288,9 @@ class OpsMart:
                                           self.spine_keys)
 
     def worst_exception_segments(self) -> DataFrame:
-        return explain.worst_exception_segments(self.jobs, self.dim("dim_site"), self.dim("dim_product"),
-                                                self.incidents, self.spine_keys)
+        return explain.worst_exception_segments(
+            self.rows_for_distinct("fact_jobs"), self.dim("dim_site"), self.dim("dim_product"),
+            self.rows_for_distinct("fact_incidents"), self.spine_keys)
 
     # rules -----------------------------------------------------------------------------------
     @cached_property
