@@ -40,3 +40,14 @@ def scope_to_role(df: DataFrame, role: str, kpi_col: str = "kpi_name") -> DataFr
 def role_kpi_view(kpi_daily: DataFrame, role: str) -> DataFrame:
     return scope_to_role(kpi_daily, role).select(
         "date", "kpi_name", "value", "target_good", "target_bad", "owner_role", "status")
+
+
+def definitions_for_role(definitions: DataFrame, role: str) -> DataFrame:
+    """The KPI definitions a role may read, by name."""
+    return scope_to_role(definitions, role).orderBy("kpi_name")
+
+
+def metrics_by_role(spark: SparkSession, definitions: DataFrame) -> DataFrame:
+    """Per role: the sorted names of the defined KPIs it may see."""
+    return (role_grants(spark).join(definitions.select("kpi_name"), "kpi_name")
+            .groupBy("role").agg(F.sort_array(F.collect_list("kpi_name")).alias("kpi_names")))

@@ -56,6 +56,11 @@ def kpi_definitions(spark: SparkSession, definitions=None) -> DataFrame:
     return spark.createDataFrame(definitions or KPI_DEFINITIONS, DEFINITION_SCHEMA)
 
 
+def upsert_definitions(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Definitions with ``updates`` replacing rows of the same KPI name and adding new ones."""
+    return current.join(updates.select("kpi_name"), "kpi_name", "left_anti").unionByName(updates)
+
+
 def framework_adoption_pct(definitions: DataFrame) -> DataFrame:
     """One row: percent of definitions with a non-blank owner and cadence and both thresholds."""
     complete = (F.length(F.trim(F.coalesce("owner_role", F.lit("")))) > 0) \

@@ -24,8 +24,9 @@ from kpiforge.sources.store import materialize
 class OpsMart:
     def __init__(self, spark: SparkSession, raw_dir: str, as_of: dt.date = quality.DEFAULT_AS_OF,
                  audit_ids: DataFrame | None = None, registry: DataFrame | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, raw_format: str = "parquet"):
         self.spark = spark
+        self.raw_format = raw_format
         self.raw_dir = raw_dir
         self.as_of = as_of
         self.audit_ids = audit_ids
@@ -35,7 +36,7 @@ class OpsMart:
     def raw(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return read_raw(self.spark, self.raw_dir, name)
+        return read_raw(self.spark, self.raw_dir, name, self.raw_format)
 
     # clean layer ---------------------------------------------------------------------------
     @cached_property

@@ -8,6 +8,7 @@ checks instead of failing the read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_SCHEMAS: dict[str, str] = {
     "dim_site": ("site_id bigint, site_name string"),
@@ -46,13 +47,37 @@ DIMENSION_TABLES = ("dim_site", "dim_customer", "dim_carrier", "dim_product", "d
 FACT_TABLES = ("fact_jobs", "fact_comms", "fact_incidents", "fact_automation_events")
 
 
-def table_path(raw_dir: str, name: str) -> str:
-    return f"{raw_dir.rstrip('/')}/{name}.parquet"
+def table_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{raw_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one raw feed with its declared schema; a missing feed is an error."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(raw_dir, name))
+def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw feed with its declared schema; a missing feed is an error.
+
+    ``fmt`` is ``parquet`` or ``csv`` (header row, one folder or file per
+    feed).  CSV cells are read as text and cast to the declared types, so an
+    unreadable number becomes null and is caught by the contract checks
+    rather than failing the read.  CSV spells empty text and null the same
+    way, so empty text cells arrive as null.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(raw_dir, name))
+    if fmt == "csv":
+        return read_csv_feed(spark, table_path(raw_dir, name, "csv"), name)
+    raise ValueError(f"unsupported raw format: {fmt}")
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A header CSV feed as text columns cast to the feed's declared schema."""
+    declared = [c.strip().split(" ", 1) for c in RAW_SCHEMAS[name].split(",")]
+    text = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
+    missing = [c for c, _ in declared if c not in text.columns]
+    if missing:
+        raise ValueError(f"{path} lacks columns: {', '.join(sorted(missing))}")
+    return text.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c)
+                         for c, t in declared])
 
 
 def read_as_found(spark: SparkSession, raw_dir: str, name: str) -> DataFrame | None:

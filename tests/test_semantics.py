@@ -172,3 +172,30 @@ def test_null_job_ids_skip_the_shuffle(spark):
     right = spark.createDataFrame([("a", "x")], "job_id string, w string")
     out = sorted(star.left_join_on_key(left, right, "job_id").collect(), key=lambda r: r.v)
     assert [(r.v, r.w) for r in out] == [(1, "x"), (2, None)]
+
+
+def test_definition_upsert_and_role_lists(spark):
+    from kpiforge.operators import access
+    defs = kpis.kpi_definitions(spark)
+    change = spark.createDataFrame([("sla_breach_rate_pct", "low", 4.0, 10.0, "ops", "daily", 1, "tighter"),
+                                    ("new_kpi", "high", None, None, " ", "daily", 0, "no owner")],
+                                   kpis.DEFINITION_SCHEMA)
+    merged = kpis.upsert_definitions(defs, change)
+    assert merged.count() == 13
+    assert merged.where("kpi_name = 'sla_breach_rate_pct'").first().threshold_good == 4.0
+    assert kpis.framework_adoption_pct(merged).first().value == round(100 * 12 / 13, 2)
+    by_role = {r.role: r.kpi_names for r in access.metrics_by_role(spark, defs).collect()}
+    assert len(by_role["exec"]) == 12 and "cost_leakage_estimate_gbp" not in by_role["ops"]
+    assert [r.kpi_name for r in access.definitions_for_role(defs, "anonymous").collect()] == []
+
+
+def test_csv_feeds_read_like_parquet(spark, sf0001, tmp_path):
+    from kpiforge.sources.raw import read_raw
+    raw = read_raw(spark, sf0001, "fact_comms")
+    (raw.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "fact_comms.csv")))
+    back = read_raw(spark, str(tmp_path), "fact_comms", fmt="csv")
+    assert back.schema == raw.schema
+    # CSV has one spelling for empty text and null, so compare with empty text as null
+    raw = raw.withColumn("response_minutes", F.when(F.col("response_minutes") != "", F.col("response_minutes")))
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
