@@ -63,9 +63,24 @@ class OpsMart:
             self.raw("fact_automation_events")), "dim_date")
 
     @cached_property
-    def fact_days(self) -> DataFrame:
-        """Per-day counters of all four facts over every date (materialized: one row per day)."""
-        return materialize(daily.fact_days(self.jobs, self.comms, self.incidents, self.events), "fact_days")
+    def jobs_by_day(self) -> DataFrame:
+        """Job counters per date_key (materialized: one row per day)."""
+        return materialize(daily.jobs_daily(self.jobs), "jobs_by_day")
+
+    @cached_property
+    def comms_by_day(self) -> DataFrame:
+        """Comm counters per date_key (materialized: one row per day)."""
+        return materialize(daily.comms_daily(self.comms), "comms_by_day")
+
+    @cached_property
+    def incidents_by_day(self) -> DataFrame:
+        """Incident counters per date_key (materialized: one row per day)."""
+        return materialize(daily.incidents_daily(self.incidents), "incidents_by_day")
+
+    @cached_property
+    def events_by_day(self) -> DataFrame:
+        """Automation savings per date_key (materialized: one row per day)."""
+        return materialize(daily.events_daily(self.events), "events_by_day")
 
     def rows_for_distinct(self, table: str) -> DataFrame:
         """Conformed rows of a fact with repeats kept, for distinct-count consumers only."""
@@ -96,15 +111,7 @@ class OpsMart:
     @cached_property
     def spine_daily(self) -> DataFrame:
         """Per job date counters of jobs, comms and incidents."""
-        return daily.spine_daily(self.spine, self.fact_days)
-
-    @cached_property
-    def comms_by_day(self) -> DataFrame:
-        return self.fact_days.select("date_key", "comm_minutes")
-
-    @cached_property
-    def events_by_day(self) -> DataFrame:
-        return self.fact_days.select("date_key", "hours_saved", "gbp_saved")
+        return daily.spine_daily(self.spine, self.jobs_by_day, self.comms_by_day, self.incidents_by_day)
 
     # quality -------------------------------------------------------------------------------
     @cached_property

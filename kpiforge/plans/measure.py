@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions.scalars import round_half_away
-from kpiforge.operators import access, kpis, measures
+from kpiforge.operators import access, daily, kpis, measures
 from kpiforge.operators.quality import DEFAULT_AS_OF, dq_issue_days as issue_days
 from kpiforge.plans.mart import OpsMart
 
@@ -73,15 +73,18 @@ def data_quality_score_daily(spark: SparkSession, raw_dir: str, as_of: dt.date =
 # single KPIs ---------------------------------------------------------------------------------
 
 def on_time_delivery_pct(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _r4(kpis.on_time_delivery(OpsMart(spark, raw_dir).spine_daily), "value")
+    m = OpsMart(spark, raw_dir)
+    return _r4(kpis.on_time_delivery(daily.spine_daily(m.spine, m.jobs_by_day)), "value")
 
 
 def sla_breach_rate_pct(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _r4(kpis.sla_breach_rate(OpsMart(spark, raw_dir).spine_daily), "value")
+    m = OpsMart(spark, raw_dir)
+    return _r4(kpis.sla_breach_rate(daily.spine_daily(m.spine, m.comms_by_day)), "value")
 
 
 def exception_rate_per_100_jobs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _r4(kpis.exception_rate(OpsMart(spark, raw_dir).spine_daily), "value")
+    m = OpsMart(spark, raw_dir)
+    return _r4(kpis.exception_rate(daily.spine_daily(m.spine, m.jobs_by_day, m.incidents_by_day)), "value")
 
 
 def manual_workload_hours_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -90,7 +93,8 @@ def manual_workload_hours_weekly(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def cost_leakage_estimate_gbp(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _r4(kpis.cost_leakage(OpsMart(spark, raw_dir).spine_daily), "value")
+    m = OpsMart(spark, raw_dir)
+    return _r4(kpis.cost_leakage(daily.spine_daily(m.spine, m.comms_by_day, m.incidents_by_day)), "value")
 
 
 def automation_savings_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
