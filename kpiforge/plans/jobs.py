@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.operators import access, anomaly, contracts, explain, kpis, quality, rules
+from kpiforge.operators import access, anomaly, contracts, explain, quality, rules
 from kpiforge.operators.quality import DEFAULT_AS_OF
 from kpiforge.plans.mart import OpsMart
 from kpiforge.sources.store import TableStore, new_run_id

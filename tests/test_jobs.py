@@ -8,7 +8,6 @@ import tempfile
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from kpiforge.operators.rules import dry_run_transport
 from kpiforge.plans import jobs
