@@ -133,3 +133,54 @@ def exception_matrix(incidents: DataFrame, products: DataFrame) -> DataFrame:
     """Incident counts by product family and incident type."""
     return (incidents.join(products, "product_id").groupBy("product_family", "incident_type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("incidents")))
+
+
+def kpi_status_changes(kpi_daily: DataFrame) -> DataFrame:
+    """Days on which a KPI's governed status differs from its previous reported day.
+
+    The previous day is the KPI's previous row (job dates only), so a gap
+    in jobs does not hide a change.
+    """
+    w = Window.partitionBy("kpi_name").orderBy("date")
+    prev = kpi_daily.select("kpi_name", "date", "value", "status",
+                            F.lag("date").over(w).alias("previous_date"),
+                            F.lag("value").over(w).alias("previous_value"),
+                            F.lag("status").over(w).alias("previous_status"))
+    return prev.where(F.col("previous_status").isNotNull() & (F.col("status") != F.col("previous_status")))
+
+
+def carrier_weekly_scorecard(jobs: DataFrame, comms: DataFrame, incidents: DataFrame,
+                             carriers: DataFrame) -> DataFrame:
+    """Per carrier and ISO week (Monday start): on-time, SLA breach and exception rates.
+
+    Jobs and comms carry the carrier; incidents count towards their job's
+    carrier and week (incidents without a known job have no carrier).  Each
+    side is reduced to (carrier, week) counts before the sides are combined.
+    """
+    def week(date_key):
+        return F.date_trunc("week", key_to_date(date_key)).cast("date")
+
+    j = (jobs.join(carriers, "carrier_id")
+         .groupBy("carrier_name", week(F.col("date_key")).alias("week_start"))
+         .agg(F.count(F.lit(1)).alias("jobs"), F.count("delivered_date_key").alias("delivered"),
+              F.count_if(F.coalesce(F.col("delivered_date_key") <= F.col("promised_date_key"),
+                                    F.lit(False))).alias("on_time")))
+    sensitive = F.col("sla_sensitive_bool") == 1
+    c = (comms.join(carriers, "carrier_id")
+         .groupBy("carrier_name", week(F.col("date_key")).alias("week_start"))
+         .agg(F.count_if(F.coalesce(sensitive, F.lit(False))).alias("sensitive"),
+              F.sum(F.when(sensitive, F.coalesce("breached_bool", F.lit(0))).otherwise(0)).alias("breaches")))
+    job_week = jobs.select("job_id", "carrier_id", "date_key").dropDuplicates(["job_id", "carrier_id", "date_key"])
+    i = (incidents.where(F.col("job_id").isNotNull()).select("job_id", "incident_id")
+         .join(job_week, "job_id").join(carriers, "carrier_id")
+         .groupBy("carrier_name", week(F.col("date_key")).alias("week_start"))
+         .agg(F.count(F.lit(1)).alias("incidents")))
+    keys = ["carrier_name", "week_start"]
+    out = j.join(c, keys, "full_outer").join(i, keys, "full_outer").fillna(0)
+
+    def pct(num, den):
+        return F.when(F.col(den) > 0, 100.0 * F.col(num) / F.col(den))
+    return out.select(*keys, F.col("jobs").cast("bigint").alias("jobs"),
+                      pct("on_time", "delivered").alias("on_time_pct"),
+                      pct("breaches", "sensitive").alias("breach_pct"),
+                      pct("incidents", "jobs").alias("incidents_per_100_jobs"))

@@ -199,3 +199,12 @@ def sla_drillthrough(spark: SparkSession, raw_dir: str) -> DataFrame:
 def exception_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = OpsMart(spark, raw_dir)
     return measures.exception_matrix(m.incidents, m.dim("dim_product"))
+
+
+def kpi_status_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return measures.kpi_status_changes(OpsMart(spark, raw_dir).kpi_daily)
+
+
+def carrier_weekly_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = OpsMart(spark, raw_dir)
+    return measures.carrier_weekly_scorecard(m.jobs, m.comms, m.incidents, m.dim("dim_carrier"))

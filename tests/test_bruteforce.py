@@ -76,3 +76,34 @@ def test_kpis_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_status_changes_match_pandas(spark, sf001):
+    m = OpsMart(spark, sf001)
+    daily = m.kpi_daily.select("kpi_name", "date", "status").toPandas().sort_values(["kpi_name", "date"])
+    daily["prev"] = daily.groupby("kpi_name")["status"].shift()
+    want = {(r.kpi_name, r.date) for r in daily.itertuples() if isinstance(r.prev, str) and r.prev != r.status}
+    from kpiforge.operators.measures import kpi_status_changes
+    got = {(r.kpi_name, r.date) for r in kpi_status_changes(m.kpi_daily).collect()}
+    assert got == want
+
+
+def test_carrier_scorecard_matches_pandas(spark, sf001):
+    from kpiforge.operators.measures import carrier_weekly_scorecard
+    m = OpsMart(spark, sf001)
+    carriers = m.dim("dim_carrier").toPandas()
+    jobs = m.jobs.toPandas().merge(carriers, on="carrier_id")
+    jobs["week"] = pd.to_datetime(jobs["date_key"].astype(str)).dt.to_period("W-SUN").dt.start_time.dt.date
+    grp = jobs.groupby(["carrier_name", "week"])
+    want = {}
+    for (name, wk), g in grp:
+        delivered = g["delivered_date_key"].notna().sum()
+        on_time = (g["delivered_date_key"] <= g["promised_date_key"]).sum()
+        want[(name, wk)] = (len(g), 100.0 * on_time / delivered if delivered else None)
+    got = {(r.carrier_name, r.week_start): (r.jobs, r.on_time_pct)
+           for r in carrier_weekly_scorecard(m.jobs, m.comms, m.incidents, m.dim("dim_carrier")).collect()
+           if r.jobs > 0}
+    assert got.keys() == want.keys()
+    for k, (n, pct) in want.items():
+        assert got[k][0] == n
+        assert (pct is None and got[k][1] is None) or np.isclose(got[k][1], pct)
