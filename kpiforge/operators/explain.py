@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from kpiforge.functions.scalars import round_half_away
 from kpiforge.operators.drivers import SLA_KPI, EXCEPTION_KPI
+from kpiforge.operators.star import left_join_on_key
 
 BASELINE_DAYS = 14
 TREND_DAYS = 30
@@ -132,9 +133,9 @@ def worst_exception_segments(jobs: DataFrame, sites: DataFrame, products: DataFr
                              incidents: DataFrame, spine: DataFrame, top_n: int = 10) -> DataFrame:
     """Per job date, the site and product-family groups with the highest exception rate."""
     inc = incidents.where(F.col("job_id").isNotNull()).select("job_id", "incident_id")
-    rows = (jobs.select("job_id", "date_key", "site_id", "product_id")
-            .join(spine, "date_key").join(sites, "site_id").join(products, "product_id")
-            .join(inc, "job_id", "left"))
+    base = (jobs.select("job_id", "date_key", "site_id", "product_id")
+            .join(spine, "date_key").join(sites, "site_id").join(products, "product_id"))
+    rows = left_join_on_key(base, inc, "job_id")
     groups = rows.groupBy("date", "site_name", "product_family").agg(
         F.count_distinct("job_id").alias("jobs"),
         F.count_distinct("incident_id").alias("_i"))

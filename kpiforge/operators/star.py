@@ -29,17 +29,26 @@ DIMENSIONS = [
 
 
 def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join that sends rows with a null ``key`` around the shuffle.
+    """Left join on ``key`` that stays balanced when a key value is hot on either side.
 
-    Null keys never match, but in a shuffled join they would all hash to one
-    task; here they skip the join and get null right-hand columns.
+    Written as an inner join (adaptive execution can split a skewed key on
+    either side of an inner join, but only the left side of a left join)
+    plus the left rows whose key has no match, found by an anti-join against
+    the distinct right keys (one row per key, so a hot right key cannot pile
+    up).  Rows with a null key never match and skip both shuffles.
     """
     right_cols = [c for c in right.columns if c != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull())
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched)
+
+    def with_null_right(df: DataFrame) -> DataFrame:
+        for c in right_cols:
+            df = df.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
+        return df
+
+    keyed = left.where(F.col(key).isNotNull())
+    matched = keyed.join(right.where(F.col(key).isNotNull()), key, "inner")
+    unmatched = keyed.join(right.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    return (matched.unionByName(with_null_right(unmatched))
+            .unionByName(with_null_right(left.where(F.col(key).isNull()))))
 
 
 def _comm_dims(comms: DataFrame, dim_date: DataFrame, sites: DataFrame, customers: DataFrame,
@@ -121,7 +130,7 @@ def jobs_star(jobs: DataFrame, dim_date: DataFrame, sites: DataFrame, customers:
     cats = (comms.where(F.col("job_id").isNotNull())
             .join(categories, "category_id")
             .select("job_id", F.col("date_key").alias("_cdk"), "category_name").distinct())
-    with_inc = base.join(inc, "job_id", "left")
+    with_inc = left_join_on_key(base, inc, "job_id")
     with_cat = with_inc.join(cats, (with_inc.job_id == cats.job_id) & (with_inc.date_key == cats._cdk),
                              "left").drop(cats.job_id)
     return with_cat.select(

@@ -199,3 +199,16 @@ def test_csv_feeds_read_like_parquet(spark, sf0001, tmp_path):
     # CSV has one spelling for empty text and null, so compare with empty text as null
     raw = raw.withColumn("response_minutes", F.when(F.col("response_minutes") != "", F.col("response_minutes")))
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_skew_safe_left_join_equals_left_join(spark):
+    import random
+    rnd = random.Random(3)
+    # made-up keys: one hot key on both sides, rare keys, unmatched keys and nulls
+    left_rows = [(rnd.choice(["hot"] * 5 + ["a", "b", "zz", None]), i) for i in range(400)]
+    right_rows = [(rnd.choice(["hot"] * 6 + ["a", "c", None]), f"r{i}") for i in range(120)]
+    left = spark.createDataFrame(left_rows, "job_id string, v int")
+    right = spark.createDataFrame(right_rows, "job_id string, w string")
+    got = star.left_join_on_key(left, right, "job_id")
+    plain = left.join(right, "job_id", "left")
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
