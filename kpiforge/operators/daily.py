@@ -77,6 +77,25 @@ def events_daily(events: DataFrame) -> DataFrame:
     )
 
 
+def fact_days(jobs: DataFrame, comms: DataFrame, incidents: DataFrame, events: DataFrame) -> DataFrame:
+    """Every fact's counters per ``date_key`` over all dates any fact has (one row per day).
+
+    The four per-day aggregates are stacked and summed once, which costs a
+    single small shuffle instead of three joins.
+    """
+    parts = [jobs_daily(jobs), comms_daily(comms), incidents_daily(incidents), events_daily(events)]
+    defaults = {**DAILY_DEFAULTS, "hours_saved": 0.0, "gbp_saved": 0.0}
+    typed = {f.name: f.dataType for p in parts for f in p.schema.fields}
+    stacked = None
+    for p in parts:
+        filled = p.select("date_key", *[
+            (F.col(c) if c in p.columns else F.lit(defaults[c])).cast(typed[c]).alias(c)
+            for c in defaults])
+        stacked = filled if stacked is None else stacked.unionByName(filled)
+    return (stacked.where(F.col("date_key").isNotNull())
+            .groupBy("date_key").agg(*[F.sum(c).cast(typed[c]).alias(c) for c in defaults]))
+
+
 DAILY_DEFAULTS = {
     "jobs": 0, "delivered_jobs": 0, "on_time_jobs": 0, "status_delivered": 0,
     "missing_delivered": 0, "duplicate_sum": 0, "job_null_cells": 0, "job_violations": 0,

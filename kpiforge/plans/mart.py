@@ -62,25 +62,35 @@ class OpsMart:
             self.raw("fact_jobs"), self.raw("fact_comms"), self.raw("fact_incidents"),
             self.raw("fact_automation_events")), "dim_date")
 
+    @cached_property
+    def fact_days(self) -> DataFrame:
+        """Counters of all four facts per date_key (materialized: one row per day).
+
+        The whole-mart outputs (KPI table, quality scores) read every fact, and
+        Spark cannot reuse one fact's de-duplication across branches that
+        prune different columns, so the counters are stored once.
+        """
+        return materialize(daily.fact_days(self.jobs, self.comms, self.incidents, self.events), "fact_days")
+
     @cached_property
     def jobs_by_day(self) -> DataFrame:
-        """Job counters per date_key (materialized: one row per day)."""
-        return materialize(daily.jobs_daily(self.jobs), "jobs_by_day")
+        """Job counters per date_key (one row per day)."""
+        return daily.jobs_daily(self.jobs)
 
     @cached_property
     def comms_by_day(self) -> DataFrame:
-        """Comm counters per date_key (materialized: one row per day)."""
-        return materialize(daily.comms_daily(self.comms), "comms_by_day")
+        """Comm counters per date_key (one row per day)."""
+        return daily.comms_daily(self.comms)
 
     @cached_property
     def incidents_by_day(self) -> DataFrame:
-        """Incident counters per date_key (materialized: one row per day)."""
-        return materialize(daily.incidents_daily(self.incidents), "incidents_by_day")
+        """Incident counters per date_key (one row per day)."""
+        return daily.incidents_daily(self.incidents)
 
     @cached_property
     def events_by_day(self) -> DataFrame:
-        """Automation savings per date_key (materialized: one row per day)."""
-        return materialize(daily.events_daily(self.events), "events_by_day")
+        """Automation savings per date_key (one row per day)."""
+        return daily.events_daily(self.events)
 
     def rows_for_distinct(self, table: str) -> DataFrame:
         """Conformed rows of a fact with repeats kept, for distinct-count consumers only."""
@@ -111,7 +121,7 @@ class OpsMart:
     @cached_property
     def spine_daily(self) -> DataFrame:
         """Per job date counters of jobs, comms and incidents."""
-        return daily.spine_daily(self.spine, self.jobs_by_day, self.comms_by_day, self.incidents_by_day)
+        return daily.spine_daily(self.spine, self.fact_days)
 
     # quality -------------------------------------------------------------------------------
     @cached_property
@@ -157,7 +167,7 @@ class OpsMart:
     @cached_property
     def kpi_wide(self) -> DataFrame:
         """Unrounded values of the twelve KPIs per job date (materialized: one row per day)."""
-        comm_minutes_7d = daily.trailing_sums(self.comms_by_day.select("date_key", "comm_minutes"),
+        comm_minutes_7d = daily.trailing_sums(self.fact_days.select("date_key", "comm_minutes"),
                                               ["comm_minutes"], 7, self.spine)
         wide = kpis.kpi_wide(
             self.spine_daily, comm_minutes_7d, self.automation_savings, self.dq_daily_score,
@@ -168,7 +178,8 @@ class OpsMart:
 
     @cached_property
     def automation_savings(self) -> DataFrame:
-        return kpis.automation_savings(self.events_by_day, self.spine)
+        return kpis.automation_savings(self.fact_days.select("date_key", "hours_saved", "gbp_saved"),
+                                       self.spine)
 
     @cached_property
     def kpi_daily(self) -> DataFrame:

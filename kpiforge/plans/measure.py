@@ -92,13 +92,17 @@ def manual_workload_hours_weekly(spark: SparkSession, raw_dir: str) -> DataFrame
     return _r4(kpis.manual_workload(m.comms_by_day, m.spine), "value")
 
 
+def _savings(m: OpsMart) -> DataFrame:
+    return kpis.automation_savings(m.events_by_day, m.spine)
+
+
 def cost_leakage_estimate_gbp(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = OpsMart(spark, raw_dir)
     return _r4(kpis.cost_leakage(daily.spine_daily(m.spine, m.comms_by_day, m.incidents_by_day)), "value")
 
 
 def automation_savings_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _r4(OpsMart(spark, raw_dir).automation_savings, "hours_weekly", "gbp_weekly", "gbp_cumulative")
+    return _r4(_savings(OpsMart(spark, raw_dir)), "hours_weekly", "gbp_weekly", "gbp_cumulative")
 
 
 def bi_utilisation_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
