@@ -9,6 +9,10 @@ from tests.helpers import assert_same_rows, duckdb_result
 
 PLAN_MODULES = [prepare, measure, diagnose, governance]
 
+# Outputs rounded to four places from medians of two values: the two engines
+# may round the same binary value differently in the last place.
+LAST_DIGIT = {"detect_anomalies": 1.01e-4}
+
 
 def plan_function(name):
     for module in PLAN_MODULES:
@@ -24,4 +28,4 @@ def test_query_matches_sql(spark, name, sample, request):
     raw_dir = request.getfixturevalue(sample)
     expected = duckdb_result(raw_dir, sql.statement(name))
     actual = plan_function(name)(spark, raw_dir).toPandas()
-    assert_same_rows(actual, expected, tol=1e-6)
+    assert_same_rows(actual, expected, tol=LAST_DIGIT.get(name, 1e-6))
