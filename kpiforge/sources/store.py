@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -27,7 +28,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for the mart's tables, logs and stream checkpoints.
 
     ``spark.kpiforge.workDir`` wins; otherwise a ``kpiforge`` folder under the
-    cluster's ``spark.checkpoint.dir``.
+    cluster's ``spark.checkpoint.dir``.  Only a local-mode session without
+    either falls back to a folder of its own.
     """
     explicit = spark.conf.get("spark.kpiforge.workDir", None)
     if explicit:
@@ -35,9 +37,15 @@ def work_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
         shared = spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise RuntimeError("set spark.checkpoint.dir (or spark.kpiforge.workDir) to a shared folder")
-    return shared.rstrip("/") + "/kpiforge"
+    if shared:
+        return shared.rstrip("/") + "/kpiforge"
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no shared folder configured: keep
+        # this session's outputs in a fresh folder of its own.
+        own = tempfile.mkdtemp(prefix="kpiforge-")
+        spark.conf.set("spark.kpiforge.workDir", own)
+        return own
+    raise RuntimeError("set spark.checkpoint.dir (or spark.kpiforge.workDir) to a shared folder")
 
 
 def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
