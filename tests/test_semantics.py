@@ -212,3 +212,59 @@ def test_skew_safe_left_join_equals_left_join(spark):
     got = star.left_join_on_key(left, right, "job_id")
     plain = left.join(right, "job_id", "left")
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_exception_ranking_pins_rising_product_families(spark):
+    d = dt.date(2026, 3, 20)
+    rows = [  # kpi, date, dimension, segment, target_rate, baseline_rate, delta_abs, delta_pct, nd, share, score
+        ("exception_rate_per_100_jobs", d, "site", "North", 0.5, 0.1, 0.4, 400.0, 4.0, 0.8, 1.6),
+        ("exception_rate_per_100_jobs", d, "product_family", "Glazing", 0.12, 0.1, 0.02, 20.0, 1.0, 0.1, 0.02),
+        ("exception_rate_per_100_jobs", d, "product_family", "Roofing", 0.0, 0.1, -0.1, -100.0, -1.0, -0.1, 0.1),
+        ("exception_rate_per_100_jobs", d, "category", "Delay", 0.3, 0.1, 0.2, 200.0, 2.0, 0.5, 0.4),
+    ]
+    contrib = spark.createDataFrame(rows, "kpi_name string, date date, dimension string, segment string, "
+                                          "target_rate double, baseline_rate double, delta_abs double, "
+                                          "delta_pct double, numerator_delta double, contribution_share double, "
+                                          "driver_score double")
+    ranked = drivers.rate_top_drivers(contrib, drivers.EXCEPTION_KPI, drivers.EXCEPTION_WEIGHTS, 3,
+                                      pinned_dimension="product_family").orderBy("rank").collect()
+    assert [(r.dimension, r.segment) for r in ranked] == [
+        ("product_family", "Glazing"), ("site", "North"), ("category", "Delay")]
+    unpinned = drivers.rate_top_drivers(contrib, drivers.SLA_KPI, drivers.SLA_WEIGHTS, 3)
+    assert unpinned.count() == 0
+
+
+def test_quality_drivers_rank_sites_by_penalty_rise(spark):
+    t = dt.date(2026, 3, 20)
+    rows = [("North", t, 5, 10, 0.2), ("South", t, 0, 10, 0.0),
+            ("North", t - dt.timedelta(days=1), 0, 10, 0.0), ("South", t - dt.timedelta(days=2), 1, 10, 0.0),
+            ("East", t - dt.timedelta(days=3), 2, 4, 0.5)]
+    site_days = spark.createDataFrame(rows, "site_name string, date date, missing long, delivered long, "
+                                            "dup_rate double")
+    spine = spark.createDataFrame([(t,)], "date date")
+    out = {r.segment: r for r in drivers.dq_top_drivers(site_days, spine, top_n=3).collect()}
+    # North: 70 * 0.5 + 30 * 0.2 = 41 against 0; South: 0 against 7; East: 0 against 50
+    assert out["North"].rank == 1 and out["North"].delta_abs == 41.0 and out["North"].contribution_share == 1.0
+    assert out["South"].delta_abs == -7.0 and out["South"].contribution_share == 0.0
+    assert out["East"].delta_abs == -50.0 and out["East"].delta_pct == -100.0
+    assert [out[s].rank for s in ("North", "South", "East")] == [1, 2, 3]
+
+
+def test_questions_route_default_and_check_access(spark, sf0001):
+    from kpiforge.plans.diagnose import QUESTION_SCHEMA, answer_questions
+    m = OpsMart(spark, sf0001)
+    latest = m.kpi_daily.agg(F.max("date")).first()[0]
+    questions = spark.createDataFrame([
+        ("q1", "Why did it move?", None, None, "ops"),
+        ("q2", "worst sites", "data_quality_score", None, "finance"),
+        ("q3", "worst sites", "data_quality_score", None, "ops"),
+        ("q4", "show the trend", "cost_leakage_estimate_gbp", None, "ops"),
+        ("q5", "what changed", "cost_leakage_estimate_gbp", latest, "finance"),
+    ], QUESTION_SCHEMA)
+    out = {r.question_id: r for r in answer_questions(m, questions).collect()}
+    assert out["q1"].intent == "why_anomaly" and out["q1"].kpi_name == "sla_breach_rate_pct"
+    assert out["q1"].date == latest and out["q1"].allowed and out["q1"].answer.startswith("[")
+    assert out["q2"].intent == "worst_segments" and not out["q2"].allowed and out["q2"].answer is None
+    assert out["q3"].allowed and '"site_name"' in out["q3"].answer
+    assert not out["q4"].allowed
+    assert out["q5"].allowed and '"current_value"' in out["q5"].answer
