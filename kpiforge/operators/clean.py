@@ -153,6 +153,16 @@ def build_dim_date(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: Dat
     )
 
 
+def calendar_with_job_flag(dim_date: DataFrame, job_keys: DataFrame) -> DataFrame:
+    """The calendar with ``has_job``: whether any job carries the day's ``date_key``.
+
+    Lets one stored table serve both the calendar and the job-date spine.
+    """
+    keys = job_keys.select("date_key").distinct().withColumn("has_job", F.lit(True))
+    return (dim_date.join(keys, "date_key", "left")
+            .withColumn("has_job", F.coalesce("has_job", F.lit(False))))
+
+
 def job_date_spine(dim_date: DataFrame, job_keys: DataFrame) -> DataFrame:
     """Calendar dates with at least one job: the grain of every daily KPI.
 

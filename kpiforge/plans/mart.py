@@ -55,12 +55,27 @@ class OpsMart:
     def events(self) -> DataFrame:
         return clean.clean_automation_events(self.raw("fact_automation_events"))
 
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Calendar plus a job-day flag (materialized: one row per observed day).
+
+        One job scans the feeds once and serves both the calendar and the
+        job-date spine; job date keys come from date-checked raw rows, since
+        dropping repeated rows cannot change that set.
+        """
+        dim_date = clean.build_dim_date(self.raw("fact_jobs"), self.raw("fact_comms"),
+                                        self.raw("fact_incidents"), self.raw("fact_automation_events"))
+        job_keys = self.rows_for_distinct("fact_jobs").select("date_key")
+        return materialize(clean.calendar_with_job_flag(dim_date, job_keys), "calendar")
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        """The calendar (materialized: one row per observed day)."""
-        return materialize(clean.build_dim_date(
-            self.raw("fact_jobs"), self.raw("fact_comms"), self.raw("fact_incidents"),
-            self.raw("fact_automation_events")), "dim_date")
+        return self.calendar.drop("has_job")
+
+    @cached_property
+    def spine(self) -> DataFrame:
+        """Job dates: the grain of every daily KPI."""
+        return self.calendar.where("has_job").select("date", "date_key")
 
     @cached_property
     def fact_days(self) -> DataFrame:
@@ -96,16 +111,6 @@ class OpsMart:
         """Conformed rows of a fact with repeats kept, for distinct-count consumers only."""
         return clean.conformed_rows(self.raw(table), table)
 
-    @cached_property
-    def spine(self) -> DataFrame:
-        """Job dates (materialized: one row per day).
-
-        The set of job date keys does not depend on dropping repeated rows,
-        so it is read from the date-checked raw keys.
-        """
-        job_keys = self.rows_for_distinct("fact_jobs").select("date_key").distinct()
-        return materialize(clean.job_date_spine(self.dim_date, job_keys), "spine")
-
     def dim(self, name: str) -> DataFrame:
         return self.raw(name)
 
