@@ -100,11 +100,16 @@ def rule_matches(rules: DataFrame, anomalies: DataFrame, drivers: DataFrame) ->
     t_present, t_op, t_val = _comparison(v, "$.threshold")
     s_present, s_op, s_val = _comparison(v, "$.anomaly_score")
     filters = F.try_variant_get(v, "$.segment_filters", "map<string,string>")
+    filter_node = F.try_variant_get(v, "$.segment_filters", "variant")
+    # Filters that are present but not a map of text can never be met.
+    unreadable = (filter_node.isNotNull() & ~F.coalesce(F.is_variant_null(filter_node), F.lit(False))
+                  & filters.isNull())
     live = live.select(F.col("id").alias("rule_id"), F.col("name").alias("rule_name"),
                        F.col("trigger_kpi").alias("kpi_name"),
                        t_present.alias("_tp"), t_op.alias("_to"), t_val.alias("_tv"),
                        s_present.alias("_sp"), s_op.alias("_so"), s_val.alias("_sv"),
-                       F.coalesce(filters, F.create_map().cast("map<string,string>")).alias("_f"))
+                       F.coalesce(filters, F.create_map().cast("map<string,string>")).alias("_f"),
+                       unreadable.alias("_bad_f"))
     keys = (drivers.groupBy("kpi_name", "date")
             .agg(F.collect_set(F.concat_ws("\u0001", F.lower("dimension"), F.lower("segment")))
                  .alias("_keys")))
@@ -115,7 +120,7 @@ def rule_matches(rules: DataFrame, anomalies: DataFrame, drivers: DataFrame) ->
         F.concat_ws("\u0001", _dimension_key(e["key"]), F.lower(e["value"]))))
     ok = ((~F.col("_tp") | F.coalesce(_compare(F.col("value"), F.col("_to"), F.col("_tv")), F.lit(False)))
           & (~F.col("_sp") | F.coalesce(_compare(F.col("score"), F.col("_so"), F.col("_sv")), F.lit(False)))
-          & seg_ok)
+          & seg_ok & ~F.col("_bad_f"))
     return pairs.where(ok).select("rule_id", "rule_name", "kpi_name", "date", "value", "score")
 
 

@@ -140,7 +140,9 @@ def test_threshold_comparisons(spark):
                          '{"threshold": {"operator": "~", "value": 11}}', '{}',
                          '{"threshold": {"operator": "=="}}',
                          '{"segment_filters": {"Carrier": "FASTLINE"}}',
-                         '{"segment_filters": {"customer": "gold", "site": "North"}}'])
+                         '{"segment_filters": {"customer": "gold", "site": "North"}}',
+                         '{"segment_filters": ["carrier"]}',
+                         '{"segment_filters": {"carrier": {"name": "Fastline"}}}'])
     anomalies = spark.createDataFrame([("sla_breach_rate_pct", dt.date(2026, 3, 2), 12.0, 5.0, 4.0, "open", None)],
                                       "kpi_name string, date date, value double, baseline double, "
                                       "score double, status string, scenario_tag string")
