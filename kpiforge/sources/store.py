@@ -93,7 +93,7 @@ class TableStore:
     # replaced tables -------------------------------------------------------
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commit_log")
         except AnalysisException:
             return None
 
@@ -106,7 +106,8 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         commit = self.spark.createDataFrame(
             [(name, path, df.schema.json(), datetime.now(timezone.utc), run_id)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        # Commits are partitioned by table, so a read lists only its own table's commits.
+        commit.coalesce(1).write.mode("append").partitionBy("table_name").parquet(f"{self.root}/_commit_log")
         return path
 
     def current_path(self, name: str) -> tuple[str, StructType] | None:
