@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 12
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -42,7 +43,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES
     first = 0
     while first < batch.num_rows:
         last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
-        last = min(max(last, first + 1), batch.num_rows)
+        last = min(max(last, first + 1), first + SLICE_ROWS, batch.num_rows)
         begin, end = offsets[first], offsets[last]
         yield batch.slice(first, last - first), data[begin:end], offsets[first:last + 1] - begin
         first = last

@@ -36,6 +36,8 @@ RATE = 0.5
 SURE = 2.0
 #: Tokens whose marginal reaches this are reported as toxic.
 SPAN_AT = 0.5
+#: Documents that score this much are toxic.
+TOXIC_AT = 0.7
 
 
 @dataclass
@@ -215,6 +217,17 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Chain:
     return train(found["text"].tolist(), found["toxic"].to_numpy() == 1)
 
 
+def scored(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
+    """Rows with the score and the toxic spans of each."""
+    for batch in batches:
+        for part, data, offsets in slices(batch, "text"):
+            tokens = tokenise(data, offsets)
+            forward, backward = messages(emissions(tokens, chain), tokens.first, chain.moves)
+            marginal = forward + backward
+            scores = sigmoid(evidence(marginal, tokens.rows, part.num_rows) @ chain.document)
+            yield part, scores, toxic_spans(tokens, marginal, data, offsets)
+
+
 def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text): doc_id, score and the toxic spans.
 
@@ -225,20 +238,24 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = shared.value
-        for batch in batches:
-            for part, data, offsets in slices(batch, "text"):
-                tokens = tokenise(data, offsets)
-                forward, backward = messages(emissions(tokens, chain), tokens.first, chain.moves)
-                marginal = forward + backward
-                scores = sigmoid(evidence(marginal, tokens.rows, part.num_rows) @ chain.document)
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "score": pa.array(scores),
-                                       "spans": toxic_spans(tokens, marginal, data, offsets)})
+        for part, scores, spans in scored(batches, shared.value):
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "score": pa.array(scores), "spans": spans})
 
     return docs.select("doc_id", "text").mapInArrow(
         score, "doc_id bigint, score double, spans array<struct<start:int,end:int,probability:double>>")
 
 
+def civil_rows(docs: DataFrame, chain: Chain, limit: float = TOXIC_AT) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores, _ in scored(batches, shared.value):
+            yield part.filter(pa.array(scores < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxic_spans(tokens: Tokens, marginal: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     probability = sigmoid(marginal)
     toxic = np.flatnonzero(probability >= SPAN_AT)
@@ -265,4 +282,4 @@ def document_toxicity(spark, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     chain = fit(docs, labels.filter(~held_out))
     return score_documents(docs, chain).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"), "spans")
