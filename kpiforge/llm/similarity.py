@@ -22,21 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.llm.components import connected_components
+from kpiforge.llm.frequency import Frequencies, count_items, map_of, on_map
 from kpiforge.llm.storage import written
 from kpiforge.llm.textbytes import LOWER, SPACE, Hasher, mix, slices, words
 
 #: N-gram hashes have 52 bits, so that they sort together with a 12-bit row number.
 HASH_BITS = 52
-#: N-grams that one task counts.
-RANGE_GRAMS = 2_000_000
-#: N-grams gathered before they are sent.
-BUFFERED_GRAMS = 4_000_000
-#: Bits of the fixed-size maps that say which n-grams repeat and which sets are needed. When
-#: they fill up, more rows than necessary are sent, but none is lost.
-MAP_BITS = 1 << 27
-#: Most frequent n-grams of the corpus that are ordered by their exact counts.
-RANKED = 400_000
-
 
 @dataclass
 class Sets:
@@ -88,101 +79,7 @@ def name_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(name, "doc_id bigint, n bigint, name bigint")
 
 
-@dataclass
-class Order:
-    """How frequent n-grams are: once or more often, and exact counts of the most frequent."""
-    ranges: int
-    repeated: np.ndarray  # a bit for each n-gram that occurs more than once
-    ranked: np.ndarray
-    counts: np.ndarray
-
-    def frequency(self, grams: np.ndarray) -> np.ndarray:
-        """0 for n-grams that occur once, 1 for repeated ones, and the count of the most frequent."""
-        bit = bit_of(grams, self.ranges)
-        found = (self.repeated[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-        rank = found.astype(np.int64)
-        again = np.flatnonzero(found)
-        if len(self.ranked) and len(again):
-            short = shortened(grams[again], self.ranges)
-            at = np.minimum(np.searchsorted(self.ranked, short), len(self.ranked) - 1)
-            rank[again] = np.where(self.ranked[at] == short, self.counts[at], 1)
-        return rank
-
-
-def shortened(grams: np.ndarray, ranges: int) -> np.ndarray:
-    """An n-gram's range and 32 more bits of it."""
-    return (grams % np.uint64(ranges)) << np.uint64(32) | (grams // np.uint64(ranges)) & np.uint64(0xFFFFFFFF)
-
-
-def bit_of(grams: np.ndarray, ranges: int) -> np.ndarray:
-    """The bit that stands for an n-gram; every range has a stretch of whole bytes."""
-    width = MAP_BITS // ranges // 8 * 8
-    low = (grams // np.uint64(ranges)) & np.uint64(0xFFFFFFFF)
-    return ((grams % np.uint64(ranges)) * np.uint64(width) + low % np.uint64(width)).astype(np.int64)
-
-
-def count_grams(docs: DataFrame, size: int, total: int) -> Order:
-    """Count every n-gram of the corpus.
-
-    Tasks send each range of n-grams as one sorted array, with its own repeats summed up, and
-    one task counts each range.  What comes back to the driver is of fixed size.
-    """
-    ranges = min(max(1, -(-total // RANGE_GRAMS)), MAP_BITS // 64)
-    keep = -(-RANKED // ranges)
-
-    def send(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        grams, counts = np.unique(shortened(np.concatenate(gathered), ranges), return_counts=True)
-        cuts = np.searchsorted(grams, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
-        low, more = (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32), counts > 1
-        return pa.record_batch([
-            pa.array(np.arange(ranges), pa.int32()),
-            pa.array([low[a:b][~more[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            pa.array([low[a:b][more[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            pa.array([counts[a:b][more[a:b]].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        ], ["part", "once", "more", "counts"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, held = [], 0
-        for _, sets in rows_as_sets(batches, size):
-            gathered.append(sets.grams)
-            held += len(sets.grams)
-            if held >= BUFFERED_GRAMS:
-                yield send(gathered)
-                gathered, held = [], 0
-        if held:
-            yield send(gathered)
-
-    def count(table: pa.Table) -> pa.Table:
-        read = lambda name: np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint32)
-        once, more = read("once"), read("more")
-        grams = np.concatenate((once, more))
-        each = np.concatenate((np.ones(len(once), np.int64), read("counts")))
-        order = np.argsort(grams)
-        grams, each = grams[order], each[order]
-        new = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-        grams, each = grams[new], np.add.reduceat(each, new)
-        grams, each = grams[each > 1], each[each > 1]
-        width = MAP_BITS // ranges // 8 * 8
-        bits = np.zeros(width, bool)
-        bits[grams % width] = True
-        top = np.argsort(-each, kind="stable")[:keep]
-        part = table.column("part")[0].as_py()
-        return pa.table({"part": pa.array([part], pa.int32()),
-                         "repeated": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-                         "ranked": pa.array([(grams[top].astype(np.uint64) | np.uint64(part << 32)).tobytes()], pa.binary()),
-                         "counts": pa.array([each[top].tobytes()], pa.binary())})
-
-    rows = {row["part"]: row for row in docs.select("text").mapInArrow(
-        gather, "part int, once binary, more binary, counts binary").groupBy("part").applyInArrow(
-        count, "part int, repeated binary, ranked binary, counts binary").collect()}
-    empty = {"repeated": bytes(MAP_BITS // ranges // 8), "ranked": b"", "counts": b""}
-    join = lambda name: b"".join(bytes(rows.get(part, empty)[name]) for part in range(ranges))
-    ranked, counts = np.frombuffer(join("ranked"), np.uint64), np.frombuffer(join("counts"), np.int64)
-    order = np.argsort(ranked)
-    return Order(ranges, np.frombuffer(join("repeated"), np.uint8), ranked[order], counts[order])
-
-
-def first_grams(docs: DataFrame, size: int, percent: int, order: Order) -> DataFrame:
+def first_grams(docs: DataFrame, size: int, percent: int, order: Frequencies) -> DataFrame:
     """The n-grams of each set that a similar set must share: gram, name, n, and place from the rarest."""
     held = docs.sparkSession.sparkContext.broadcast(order)
 
@@ -212,21 +109,13 @@ def may_be_similar(n: Column, place: Column, m: Column, other_place: Column, per
 
 def needed_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """name and n-grams of every set that occurs in ``pairs``, once each, and maybe of some others."""
-    bit = F.pmod(F.col("name"), F.lit(MAP_BITS)) + 1  # Spark's bitmaps count from 1
     names = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name")))
-    maps = (names.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("at"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits")).collect())
-    wanted = np.zeros(MAP_BITS // 8, np.uint8)
-    for row in maps:
-        at = (row["bucket"] - 1) * 4096
-        wanted[at:at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    held = docs.sparkSession.sparkContext.broadcast(wanted)
+    held = docs.sparkSession.sparkContext.broadcast(map_of(names, "name"))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, seen = held.value, set()
         for _, sets in rows_as_sets(batches, size):
-            bit = sets.names % MAP_BITS
-            take = [i for i in np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).tolist()
+            take = [i for i in np.flatnonzero(on_map(wanted, sets.names)).tolist()
                     if not (sets.names[i] in seen or seen.add(sets.names[i]))]
             yield pa.record_batch({"name": pa.array(sets.names[take], pa.int64()), "grams": pa.array(
                 [sets.grams[sets.first[i]:sets.first[i + 1]].tobytes() for i in take], pa.binary())})
@@ -271,7 +160,7 @@ def ordered(one: str, other: str) -> list[Column]:
 
 def link_sets(docs: DataFrame, size: int, percent: int, total: int) -> DataFrame:
     """Node and component of every set that is similar to another one."""
-    order = count_grams(docs, size, total)
+    order = count_items(docs, lambda data, offsets: gram_sets(data, offsets, size).grams, total)
     grams = written(first_grams(docs, size, percent, order).distinct(), "first-grams")
     # The member with the fewest rarer n-grams before this one is the likeliest to be what the others copy.
     centre = F.min(F.struct("place", "n", "name")).alias("centre")
