@@ -9,8 +9,10 @@ sum of squared fills until sequences run empty and fall away.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,41 +24,79 @@ from kpiforge.llm.storage import written
 
 #: Pieces that one task packs together; each such group leaves one underfull sequence at most or so.
 GROUP_PIECES = 50_000
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct words whose ids a Python worker remembers.
+REMEMBERED = 500_000
 #: Rounds of local search without an end in sight.
 ROUNDS = 50
 
 
+#: Latin letters in lower case that Unicode composition leaves as they are.
+LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+#: A single full stop or comma between a letter and a space.
+MARK = re.compile(r"(?<=[^\W\d_])([.,]) ")
+
+
+class Words:
+    """Token ids of words, as little-endian unsigned 32-bit numbers, remembered from text to text.
+
+    For tokenizers that lower-case, drop white space and split letters from other characters: for these, a
+    word has the same ids in either case and with a space before the full stop.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.whole, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        plain = list(filter(LETTERS.fullmatch, words))
+        other = list(words.difference(plain))
+        self.known.update(zip(other, (np.array(x.ids, "<u4").tobytes() for x in self.whole.encode_batch(
+            other, add_special_tokens=False))))
+        if plain:
+            coded = self.letters.encode(plain, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            cuts = (4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(plain) + 1))).tolist()
+            self.known.update(zip(plain, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        # The capital sigma has two lower-case forms; the tokenizer chooses.
+        lower = [text if "\u03a3" in text else text.lower() for text in texts]
+        split = [MARK.sub(r" \1 ", text.replace("\n", " ")).split(" ") for text in lower]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = set().union(*split).difference(self.known)
+        if new:
+            self.learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def words_of(path: str) -> Words:
+    """One memory of words for all tasks that a Python worker runs."""
+    return Words(path)
+
+
 def tokenise(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFrame:
     """Cut each row's token ids, followed by ``end``, into pieces of at most ``length``.
 
-    ``tokenizer`` is a file of the tokenizers library that the tasks can read and
-    whose tokens never span a space.  Returns doc_id, piece, start, length
-    and ids (little-endian unsigned 32-bit).  Null and empty texts are the end token alone.
+    ``tokenizer`` is a file of the tokenizers library that the tasks can read, of the kind that
+    ``Words`` describes.  Returns doc_id, piece, start, length and ids (little-endian unsigned
+    32-bit).  Null and empty texts are the end token alone.
     """
     step = 4 * length
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        coder = Tokenizer.from_file(tokenizer)
-        as_bytes = lambda ids: np.array(ids, "<u4").tobytes()
-        known: dict[str, bytes] = {}
-        last = as_bytes([end])
+        words, last = words_of(tokenizer), np.array([end], "<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
-                rows = []
-                part = batch.slice(first, 256)
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    words = (text or "").replace("\n", " ").split(" ")
-                    new = [word for word in set(words) if word not in known]
-                    if new:
-                        if len(known) > REMEMBERED:
-                            known, new = {}, list(set(words))
-                        known.update(zip(new, (as_bytes(x.ids) for x in coder.encode_batch(
-                            new, add_special_tokens=False))))
-                    ids = b"".join(map(known.__getitem__, words)) + last
+                part, rows = batch.slice(first, 256), []
+                texts = words.ids([text or "" for text in part.column("text").to_pylist()])
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts):
+                    ids += last
                     rows += [(doc_id, i, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
                              for i, at in enumerate(range(0, len(ids), step))]
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(

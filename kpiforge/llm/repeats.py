@@ -27,7 +27,7 @@ from kpiforge.llm.textbytes import Hasher, mix, slices
 #: Bytes whose hash decides which byte of a string is its anchor.
 GRAM = 16
 #: Suffixes of one run.
-RUN = 50_000
+RUN = 30_000
 #: Text bytes whose repeated suffixes one task merges.
 PART_BYTES = 8 << 20
 _PLACE_BITS = np.uint64(30)
