@@ -136,7 +136,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
                         zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
                         ["doc_id", "item_id", "distance", "start", "end"])
 
-        return docs.select("doc_id", "text").mapInArrow(search, FOUND)
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, FOUND)
 
     return reduce(DataFrame.unionByName, map(one_block, blocks_of(benchmark, block_chars)))
 

@@ -81,7 +81,7 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     """
     spark = docs.sparkSession
     path = new_folder(spark, "dedup-ledger")
-    docs.select("doc_id", digest(normalised(F.col("text"))).alias("digest"),
+    docs.select(F.col("doc_id").cast("long"), digest(normalised(F.col("text"))).alias("digest"),
                 F.monotonically_increasing_id().alias("row_no"),
                 F.input_file_name().alias("content")).write.parquet(path)
     ledger = spark.read.schema("doc_id bigint, digest string, row_no bigint, content string").parquet(path)

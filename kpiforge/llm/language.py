@@ -172,7 +172,7 @@ def identify(docs: DataFrame, trees: Trees) -> DataFrame:
                     "score": pa.array(np.where(lettered, 1 / odds.sum(1), 0.0)),
                     "bits_per_byte": pa.array(bits.min(1) / np.maximum(np.diff(offsets), 1))})
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id bigint, lang_pred string, score double, bits_per_byte double")
 
 

@@ -103,7 +103,7 @@ def tokenise(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFram
                     zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

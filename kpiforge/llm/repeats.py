@@ -42,7 +42,8 @@ class Anchors:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
-        self.length, self.reach = length, length * 3 // 4
+        # The bytes that make an anchor lie within the string as well.
+        self.length, self.reach = length, min(length * 3 // 4, length - GRAM + 1)
         self.data, self.hasher = data, Hasher(data)
         self.at = self.low = self.high = np.zeros(0, np.int64)
         count = len(data) - GRAM + 1
@@ -257,10 +258,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Returns doc_id, n_bytes, the removed spans (start, end, in bytes of the UTF-8 text) and what is kept, as
     bytes, since a cut may split a character.  All strings are judged on the given texts, and no string crosses
-    from one text to another.  Null counts as empty; shorter texts stay whole; equal rows remove each other.
+    from one text to another.  Null counts as empty; shorter texts stay whole; equal rows remove
+    each other.  ``length`` must be more than GRAM.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("key"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     seen = count_items(docs, lambda data, offsets: Anchors(data, offsets, length).common(), total // 80)
     parts = max(1, -(-total // PART_BYTES))

@@ -76,7 +76,7 @@ def name_sets(docs: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n": pa.array(sets.sizes),
                                    "name": pa.array(sets.names)})
 
-    return docs.select("doc_id", "text").mapInArrow(name, "doc_id bigint, n bigint, name bigint")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(name, "doc_id bigint, n bigint, name bigint")
 
 
 def first_grams(docs: DataFrame, size: int, percent: int, order: Frequencies) -> DataFrame:

@@ -26,7 +26,7 @@ BUCKETS = 1 << 20
 #: Letters of a word's beginning that make features of their own, beside the whole word.
 PREFIXES = (4, 5, 6)
 #: Most labelled documents of each class that training reads.
-MOST_EXAMPLES = 3000
+MOST_EXAMPLES = 1500
 #: Sentences, and the cells of tables in running text, end at these characters.
 SENTENCE_END = np.zeros(256, bool)
 SENTENCE_END[list(b"\n.!?|")] = True
@@ -112,20 +112,20 @@ def evidence(marginal: np.ndarray, rows: np.ndarray, documents: int) -> np.ndarr
     return np.stack([np.ones(documents), strongest, np.log(expected + 1e-3)], 1)
 
 
-def label_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+def label_tokens(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Tokens of toxic documents with a feature that prefers such documents beyond chance.
 
     Near copies of one document would make all its words look telling, so of the
     documents with the same least pair of neighbouring words only one is counted.
     """
-    words = tokens.features[:, 0].astype(np.uint64)
+    words = features[:, 0].astype(np.uint64)
     pairs = mix(words[:-1] * np.uint64(BUCKETS) + words[1:])
     least = np.full(len(toxic), np.iinfo(np.uint64).max)
-    np.minimum.at(least, tokens.rows[:-1], pairs)
+    np.minimum.at(least, rows[:-1], pairs)
     single = np.zeros(len(toxic), bool)
     single[np.unique(least, return_index=True)[1]] = True
-    counted = single[tokens.rows]
-    seen = np.unique(tokens.rows[counted, None].astype(np.int64) * BUCKETS + tokens.features[counted])
+    counted = single[rows]
+    seen = np.unique(rows[counted, None].astype(np.int64) * BUCKETS + features[counted])
     bad = toxic[seen // BUCKETS]
     with_bad = np.bincount(seen[bad] % BUCKETS, minlength=BUCKETS).astype(float)
     with_good = np.bincount(seen[~bad] % BUCKETS, minlength=BUCKETS).astype(float)
@@ -134,7 +134,7 @@ def label_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     gain = with_bad * np.log(np.maximum(rate, 1e-9) / share) + with_good * np.log(
         np.maximum(1 - rate, 1e-9) / (1 - share))
     telling = (gain > np.log(np.count_nonzero(total) + 1) + SURE) & (rate > 1 - (1 - share) * 0.1)
-    return telling[tokens.features].any(1) & toxic[tokens.rows]
+    return telling[features].any(1) & toxic[rows]
 
 
 def train(texts: list[str], toxic: np.ndarray) -> Chain:
@@ -145,16 +145,15 @@ def train(texts: list[str], toxic: np.ndarray) -> Chain:
     chain = Chain(np.zeros(BUCKETS, np.float32), -6.0, np.zeros(3), np.array([-30.0, 0, 0]))
     if toxic.all() or not toxic.any():
         return chain
-    batch = pa.record_batch({"text": pa.array(texts, pa.string()), "toxic": pa.array(toxic),
-                             "held": pa.array(np.arange(len(texts)) % 4 == 3)})
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
     parts = [(part, tokenise(data, offsets)) for part, data, offsets in slices(batch, "text")]
     rows = np.cumsum([0, *(part.num_rows for part, _ in parts)])
-    whole = Tokens(*(np.concatenate(x) for x in (
-        [t.features for _, t in parts], [t.starts for _, t in parts], [t.ends for _, t in parts],
-        [t.rows + r for (_, t), r in zip(parts, rows)])), first=np.zeros(0))
+    features = np.concatenate([tokens.features for _, tokens in parts])
+    row_of = np.concatenate([tokens.rows.astype(np.int32) + row for (_, tokens), row in zip(parts, rows)])
     held = np.arange(len(texts)) % 4 == 3
-    labels = np.split(label_tokens(whole, toxic) & ~held[whole.rows],
+    labels = np.split(label_tokens(features, row_of, toxic) & ~held[row_of],
                       np.cumsum([len(t.starts) for _, t in parts])[:-1])
+    del features, row_of
     speed, move_speed = np.full(BUCKETS, 1e-6), np.full(3, 1e-6)
     for _ in range(EPOCHS):
         for (part, tokens), label, row in zip(parts, labels, rows):
@@ -241,7 +240,7 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
         for part, scores, spans in scored(batches, shared.value):
             yield pa.record_batch({"doc_id": part.column("doc_id"), "score": pa.array(scores), "spans": spans})
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id bigint, score double, spans array<struct<start:int,end:int,probability:double>>")
 
 
