@@ -10,6 +10,8 @@ by days x segments, so this stays small at any data volume.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -50,8 +52,12 @@ def segment_vs_baseline(stats: DataFrame, spine: DataFrame, baseline_days: int =
           ("target_numerator", "target_denominator", "baseline_numerator", "baseline_denominator")])
 
 
-def driver_contributions(svb: DataFrame) -> DataFrame:
-    """Rates, change, share of the dimension's change and a driver score per segment."""
+def driver_contributions(svb: DataFrame, baseline_days: int = 14) -> DataFrame:
+    """Rates, change, share of the dimension's change and a driver score per segment.
+
+    Changes are counts less means over at most ``baseline_days`` days, so a sum of them that
+    isn't 0 is at least 1 / lcm(1..baseline_days); anything smaller is rounding noise.
+    """
     target_rate = ratio_or(F.col("target_numerator"), F.col("target_denominator"), 0.0)
     baseline_rate = ratio_or(F.col("baseline_numerator"), F.col("baseline_denominator"), 0.0)
     base = svb.select("kpi_name", "date", "dimension", "segment",
@@ -59,7 +65,7 @@ def driver_contributions(svb: DataFrame) -> DataFrame:
                       (F.col("target_numerator") - F.col("baseline_numerator")).alias("numerator_delta"))
     delta = F.col("_tr") - F.col("_br")
     total = F.sum("numerator_delta").over(Window.partitionBy("kpi_name", "date", "dimension"))
-    share = F.when(total != 0, F.col("numerator_delta") / total).otherwise(F.lit(0.0))
+    share = F.when(F.abs(total) > 0.5 / math.lcm(*range(1, baseline_days + 1)), F.col("numerator_delta") / total).otherwise(F.lit(0.0))
     return base.select(
         "kpi_name", "date", "dimension", "segment",
         round_half_away("_tr", 6).alias("target_rate"),

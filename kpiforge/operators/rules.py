@@ -137,7 +137,8 @@ def alert_payloads(matches: DataFrame, anomalies: DataFrame, rules: DataFrame,
         F.date_format("date", "yyyy-MM-dd").alias("date"), F.col("value"), F.col("baseline"),
         F.col("score").alias("anomaly_score"), F.col("scenario_tag"),
         F.try_parse_json("condition_json").alias("condition"),
-        F.date_format(triggered_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("triggered_at"))
+        F.date_format(F.to_utc_timestamp(triggered_at, F.current_timezone()),
+                      "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("triggered_at"))
     key = F.sha2(F.concat_ws("|", F.col("rule_id").cast("string"), F.col("kpi_name"),
                              F.date_format("date", "yyyy-MM-dd")), 256)
     return joined.select("rule_id", "kpi_name", "date", key.alias("idempotency_key"),
@@ -150,7 +151,6 @@ def alert_payloads(matches: DataFrame, anomalies: DataFrame, rules: DataFrame,
 DISPATCH_SCHEMA = ("rule_id bigint, rule_name string, kpi_name string, date date, "
                    "idempotency_key string, payload string, status string, response_code int, "
                    "response_body string")
-BODY_LIMIT = 500
 TIMEOUT_SECONDS = 7.0
 
 Transport = Callable[[str, str, dict], tuple[int | None, str]]
@@ -176,8 +176,8 @@ def dry_run_transport(url: str, payload: str, headers: dict) -> tuple[int | None
 def dispatch(outbox: DataFrame, transport: Transport = http_transport) -> DataFrame:
     """Deliver each outbox row from the executors and record the outcome.
 
-    2xx is ``success``, anything else ``failed``; the body is cut to 500
-    characters; a transport error gives a null code and its message.  The
+    2xx is ``success``, anything else ``failed``; the whole body is
+    recorded; a transport error gives a null code and its message.  The
     idempotency key travels as a header, so a receiver can drop repeats that
     a task retry may cause (delivery is at-least-once).
     """
@@ -195,11 +195,12 @@ def dispatch(outbox: DataFrame, transport: Transport = http_transport) -> DataFr
                     code, body = None, f"{type(err).__name__}: {err}"
                 statuses.append("success" if code is not None and 200 <= code < 300 else "failed")
                 codes.append(code)
-                bodies.append((body or "")[:BODY_LIMIT])
+                bodies.append(body or "")
             yield pd.DataFrame({
                 "rule_id": pdf["rule_id"], "rule_name": pdf["rule_name"], "kpi_name": pdf["kpi_name"],
                 "date": pdf["date"], "idempotency_key": pdf["idempotency_key"],
                 "payload": pdf["payload"], "status": statuses,
                 "response_code": pd.array(codes, dtype="Int32"), "response_body": bodies})
     cols = ["rule_id", "rule_name", "kpi_name", "date", "idempotency_key", "payload", "webhook_url"]
-    return outbox.select(*cols).mapInPandas(send, DISPATCH_SCHEMA)
+    # Slow endpoints hold up only their own partition.
+    return outbox.select(*cols).repartition("webhook_url").mapInPandas(send, DISPATCH_SCHEMA)

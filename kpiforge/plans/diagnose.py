@@ -14,12 +14,12 @@ from kpiforge.sources.store import new_run_id
 # anomalies -----------------------------------------------------------------------------------
 
 def rolling_median_mad(spark: SparkSession, raw_dir: str, window_days: int = 14,
-                       min_history: int | None = None) -> DataFrame:
+                       min_history: int = 14) -> DataFrame:
     return OpsMart(spark, raw_dir).scored(window_days, min_history)
 
 
 def detect_anomalies(spark: SparkSession, raw_dir: str, threshold: float = 3.0, window_days: int = 14,
-                     min_history: int | None = None, kpi_names: list[str] | None = None) -> DataFrame:
+                     min_history: int = 14, kpi_names: list[str] | None = None) -> DataFrame:
     return OpsMart(spark, raw_dir).detect(threshold, window_days, min_history, kpi_names)
 
 

@@ -65,7 +65,7 @@ def run_contract_gate(store: TableStore, mart: OpsMart, run_id: str) -> GateOutc
     logged rows and the returned rows are the same.
     """
     spark = store.spark
-    verdicts = contracts.contract_report(spark, mart.clean_tables()).collect()
+    verdicts = contracts.contract_report(spark, mart.delivered_tables()).collect()
     rows = spark.createDataFrame([tuple(r) for r in verdicts], REPORT_SCHEMA)
     stamp = _now()
     store.append("contract_log", spark.createDataFrame(
@@ -199,6 +199,11 @@ def explain_audit_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # exports ---------------------------------------------------------------------------------------
 
+#: Quotes are doubled and white space stays, so that a file read back gives the same values.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def mart_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Header CSV folder per clean table and the KPI table; counts are read back from the files."""
     store = TableStore.for_input(spark, raw_dir)
@@ -211,8 +216,8 @@ def mart_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
         nested = {f.name for f in df.schema.fields
                   if f.dataType.typeName() in ("struct", "array", "map")}
         flat = df.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in df.columns])
-        flat.write.option("header", "true").csv(f"{root}/{name}")
-        counts.append((name, spark.read.option("header", "true").csv(f"{root}/{name}").count()))
+        flat.write.options(**CSV_OPTIONS).csv(f"{root}/{name}")
+        counts.append((name, spark.read.options(**CSV_OPTIONS).csv(f"{root}/{name}").count()))
     store.replace("csv_export_index", spark.createDataFrame([(run_id, root)], "run_id string, path string"),
                   run_id)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -275,7 +280,7 @@ def anomaly_run(spark: SparkSession, raw_dir: str, threshold: float = 3.0, windo
     store, mart, run_id = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id()
     fresh = mart.detect(threshold, window_days, min_history, kpi_names)
     stored = replace_anomalies(store, fresh, kpi_names, run_id)
-    detected = stored.where(F.col("kpi_name").isin(kpi_names)) if kpi_names else stored
+    detected = stored.where(F.col("kpi_name").isin(kpi_names)) if kpi_names is not None else stored
     detected = detected.drop("created_at")
     drivers = mart.top_drivers(rules.SEGMENT_DRIVER_DEPTH).join(
         detected.select("kpi_name", "date"), ["kpi_name", "date"], "left_semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import (anomaly, clean, daily, drivers, explain, governance, kpis, quality,
                                 rules, star)
-from kpiforge.sources.raw import read_raw
+from kpiforge.sources.raw import read_as_found, read_raw
 from kpiforge.sources.store import materialize
 
 
@@ -122,6 +122,19 @@ class OpsMart:
             out[name] = self.dim(name)
         return out
 
+    def delivered_tables(self) -> dict[str, DataFrame]:
+        """The clean-layer tables without the columns that their feeds lack, for checks of the schema.
+
+        Reading with the declared schema fills such columns with nulls.
+        """
+        out = self.clean_tables()
+        if self.raw_format == "parquet":
+            for name in out.keys() - self._overrides.keys() - {"dim_date"}:
+                found = read_as_found(self.spark, self.raw_dir, name)
+                have = set(found.columns) if found is not None else set()
+                out[name] = out[name].drop(*(c for c in self.raw(name).columns if c not in have))
+        return out
+
     # per-day counters ----------------------------------------------------------------------
     @cached_property
     def spine_daily(self) -> DataFrame:
@@ -144,8 +157,7 @@ class OpsMart:
     @cached_property
     def dq_schema_drift(self) -> DataFrame:
         expected = {t: [c for c, _ in clean.CLEAN_COLUMNS[t]] for t in quality.DRIFT_TABLES}
-        tables = {"fact_jobs": self.jobs, "fact_comms": self.comms, "fact_incidents": self.incidents}
-        return quality.dq_schema_drift(self.spark, tables, expected)
+        return quality.dq_schema_drift(self.spark, self.delivered_tables(), expected)
 
     @cached_property
     def dq_checks(self) -> DataFrame:
@@ -192,11 +204,10 @@ class OpsMart:
         return materialize(kpis.kpi_long(self.kpi_wide, self.definitions), "kpi_daily")
 
     # anomalies -----------------------------------------------------------------------------
-    def scored(self, window_days: int = 14, min_history: int | None = None) -> DataFrame:
-        min_history = window_days if min_history is None else min_history
+    def scored(self, window_days: int = 14, min_history: int = 14) -> DataFrame:
         return anomaly.rolling_median_mad(self.kpi_daily, window_days, min_history)
 
-    def detect(self, threshold: float = 3.0, window_days: int = 14, min_history: int | None = None,
+    def detect(self, threshold: float = 3.0, window_days: int = 14, min_history: int = 14,
                kpi_names: list[str] | None = None) -> DataFrame:
         return anomaly.detect_anomalies(self.scored(window_days, min_history), threshold, kpi_names,
                                         self.registry)

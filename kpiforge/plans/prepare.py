@@ -63,7 +63,7 @@ def contract_null_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def contract_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = OpsMart(spark, raw_dir)
-    return contracts.contract_report(spark, m.clean_tables())
+    return contracts.contract_report(spark, m.delivered_tables())
 
 
 def key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:

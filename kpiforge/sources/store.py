@@ -56,15 +56,11 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     and run against a stored table instead of re-deriving it from the raw
     facts, and a lost executor cannot force the raw facts to be re-read.
     A written table costs one job, where ``checkpoint()`` recomputes its
-    input once more to save it.  Without a shared folder the frame is
-    returned unchanged.
+    input once more to save it.  Without a shared folder, a cluster
+    session fails.
     """
     spark = df.sparkSession
-    try:
-        root = work_root(spark)
-    except RuntimeError:
-        return df
-    path = f"{root}/materialized/{new_run_id()}-{label}"
+    path = f"{work_root(spark)}/materialized/{new_run_id()}-{label}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
