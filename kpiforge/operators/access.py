@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators.kpis import KPI_NAMES
@@ -31,10 +31,22 @@ def kpi_allowed(role: str | None, kpi_name: str | None) -> bool:
     return role in ROLE_GRANTS and kpi_name in ROLE_GRANTS[role]
 
 
+def may_see(role: str, kpi: Column) -> Column:
+    """Whether ``role`` (exact, case-sensitive) may see a KPI; exec may see any, also new ones."""
+    return F.lit(True) if role == "exec" else F.coalesce(kpi.isin(ROLE_GRANTS.get(role, [])), F.lit(False))
+
+
+def any_role_may_see(role: Column, kpi: Column) -> Column:
+    """The same rule for roles that stand in a column; unknown and null roles see nothing."""
+    allowed = F.lit(False)
+    for name in KNOWN_ROLES:
+        allowed = F.when(role == name, may_see(name, kpi)).otherwise(allowed)
+    return allowed
+
+
 def scope_to_role(df: DataFrame, role: str, kpi_col: str = "kpi_name") -> DataFrame:
-    """Keep the rows whose KPI ``role`` may see (exact, case-sensitive role)."""
-    allowed = ROLE_GRANTS.get(role, [])
-    return df.where(F.col(kpi_col).isin(allowed)) if allowed else df.where(F.lit(False))
+    """Keep the rows whose KPI ``role`` may see."""
+    return df.where(may_see(role, F.col(kpi_col)))
 
 
 def role_kpi_view(kpi_daily: DataFrame, role: str) -> DataFrame:
@@ -47,7 +59,10 @@ def definitions_for_role(definitions: DataFrame, role: str) -> DataFrame:
     return scope_to_role(definitions, role).orderBy("kpi_name")
 
 
-def metrics_by_role(spark: SparkSession, definitions: DataFrame) -> DataFrame:
-    """Per role: the sorted names of the defined KPIs it may see."""
-    return (role_grants(spark).join(definitions.select("kpi_name"), "kpi_name")
-            .groupBy("role").agg(F.sort_array(F.collect_list("kpi_name")).alias("kpi_names")))
+def metrics_by_role(definitions: DataFrame) -> DataFrame:
+    """One row per known role: the sorted names of the defined KPIs it may see."""
+    name = F.col("kpi_name")
+    lists = definitions.agg(*[F.array_sort(F.collect_set(F.when(may_see(role, name), name))).alias(role)
+                              for role in KNOWN_ROLES])
+    return lists.select(F.inline(F.array(*[
+        F.struct(F.lit(role).alias("role"), F.col(role).alias("kpi_names")) for role in KNOWN_ROLES])))

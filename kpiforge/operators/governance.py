@@ -79,3 +79,21 @@ def audit_with_feedback(judged: DataFrame) -> DataFrame:
                                                    e["created_at"].alias("created_at")))
     return grouped.select("audit_id", F.size("_e").cast("bigint").alias("entry_count"),
                           entries.alias("entries"))
+
+
+def audit_entries_with_feedback(audit: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every explanation audit entry with its accepted ratings; unrated entries have an empty list."""
+    rated = audit_with_feedback(judged)
+    return (audit.join(rated, "audit_id", "left")
+            .withColumn("entry_count", F.coalesce("entry_count", F.lit(0)).cast("bigint"))
+            .withColumn("entries", F.coalesce("entries", F.array().cast(rated.schema["entries"].dataType))))
+
+
+def explanation_review(audit: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per KPI: explanations given, how many were rated, and the mean of all accepted ratings."""
+    per_entry = (judged.where("accepted").groupBy("audit_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")))
+    ratings = F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
+    return (audit.select("audit_id", "kpi_name").join(per_entry, "audit_id", "left").groupBy("kpi_name")
+            .agg(F.count(F.lit(1)).alias("explanations"), F.count("_n").alias("rated"), ratings.alias("ratings"),
+                 (F.sum("_sum") / F.sum("_n")).alias("average_rating")))

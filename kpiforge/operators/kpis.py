@@ -61,6 +61,44 @@ def upsert_definitions(current: DataFrame, updates: DataFrame) -> DataFrame:
     return current.join(updates.select("kpi_name"), "kpi_name", "left_anti").unionByName(updates)
 
 
+DEFINITION_CHANGE = ["direction", "threshold_good", "threshold_bad", "owner_role", "refresh_cadence"]
+
+
+def apply_definition_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Definitions after a batch of change requests, each of which states a KPI's definition whole.
+
+    The newest request of a KPI wins (by requested_at, then change_id), nulls included.  Names
+    compare exactly, so a name in another case adds a definition.
+    """
+    newest = changes.groupBy("kpi_name").agg(
+        F.max_by(F.struct(*DEFINITION_CHANGE), F.struct("requested_at", "change_id")).alias("_c"))
+    described = current.select("kpi_name", "leading_indicator_bool", "description")
+    updates = newest.select("kpi_name", "_c.*").join(described, "kpi_name", "left")
+    return upsert_definitions(current, updates.select(*current.columns))
+
+
+def definition_impact(kpi_daily: DataFrame, current: DataFrame, changed: DataFrame) -> DataFrame:
+    """Daily KPI statuses that differ under ``changed`` definitions.
+
+    A KPI whose direction and thresholds stay the same keeps its status, except framework adoption:
+    its value is a figure about the definitions themselves and is worked out anew.
+    """
+    rule = ["direction", "threshold_good", "threshold_bad"]
+    before = current.select("kpi_name", F.struct(*rule).alias("_old"))
+    after = changed.select("kpi_name", F.struct(*rule).alias("_new"))
+    adoption = framework_adoption_pct(changed).select(F.col("value").cast("double").alias("_adoption"))
+    is_adoption = F.col("kpi_name") == "framework_adoption_proxy_pct"
+    rows = (kpi_daily.select("kpi_name", "date", "value", F.col("status").alias("status_before"))
+            .join(before, "kpi_name").join(after, "kpi_name").crossJoin(adoption)
+            .where(is_adoption | ~F.col("_old").eqNullSafe(F.col("_new")))
+            .withColumn("value", F.when(is_adoption, F.col("_adoption")).otherwise(F.col("value"))))
+    status = kpi_status(F.col("value"), F.col("_new.direction"), F.col("_new.threshold_good"),
+                        F.col("_new.threshold_bad"))
+    return (rows.withColumn("status_after", status)
+            .where(~F.col("status_before").eqNullSafe(F.col("status_after")))
+            .select("kpi_name", "date", "value", "status_before", "status_after"))
+
+
 def framework_adoption_pct(definitions: DataFrame) -> DataFrame:
     """One row: percent of definitions with a non-blank owner and cadence and both thresholds."""
     complete = (F.length(F.trim(F.coalesce("owner_role", F.lit("")))) > 0) \
@@ -75,7 +113,7 @@ def kpi_status(value, direction, good, bad):
     high = (F.when(value >= good, "good").when(value >= bad, "watch").otherwise("bad"))
     low = (F.when(value <= good, "good").when(value <= bad, "watch").otherwise("bad"))
     return (F.when(good.isNull() | bad.isNull(), "no_threshold")
-            .when(direction == "high", high).otherwise(low))
+            .when(direction == "low", low).otherwise(high))
 
 
 # --- single-KPI series ---------------------------------------------------------------------

@@ -184,3 +184,28 @@ def carrier_weekly_scorecard(jobs: DataFrame, comms: DataFrame, incidents: DataF
                       pct("on_time", "delivered").alias("on_time_pct"),
                       pct("breaches", "sensitive").alias("breach_pct"),
                       pct("incidents", "jobs").alias("incidents_per_100_jobs"))
+
+
+def customer_cost_to_serve(customers: DataFrame, jobs: DataFrame, comms: DataFrame,
+                           incidents: DataFrame) -> DataFrame:
+    """Per customer: value of their jobs against the staff time spent on comms and incidents.
+
+    Jobs that the source flags as copies don't count.  Every input is summed per customer (incidents
+    first per job) before it meets another one, so no row is counted twice and no hot key is joined.
+    """
+    own = jobs.where(F.col("customer_id").isNotNull() & ~F.col("duplicate_flag").eqNullSafe(F.lit(1)))
+    by_jobs = own.groupBy("customer_id").agg(F.count(F.lit(1)).alias("jobs"), F.sum("value_gbp").alias("value_gbp"))
+    by_comms = (comms.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                .agg(F.sum("minutes_spent").alias("comm_minutes")))
+    lost = incidents.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.sum("minutes_lost").alias("_lost"))
+    by_incidents = (own.select("customer_id", "job_id").distinct().join(lost, "job_id")
+                    .groupBy("customer_id").agg(F.sum("_lost").alias("incident_minutes")))
+    rows = customers.select("customer_id", "customer_name", "tier")
+    for part in (by_jobs, by_comms, by_incidents):
+        rows = rows.join(part, "customer_id", "left")
+    rows = rows.fillna(0, ["jobs", "value_gbp", "comm_minutes", "incident_minutes"])
+    cost = (F.col("comm_minutes") + F.col("incident_minutes")) / 60.0 * HOURLY_RATE_GBP
+    return (rows.withColumn("cost_gbp", cost)
+            .withColumn("cost_pct", F.when(F.col("value_gbp") > 0, 100.0 * F.col("cost_gbp") / F.col("value_gbp")))
+            .select("customer_id", "customer_name", "tier", "jobs", "value_gbp", "comm_minutes",
+                    "incident_minutes", "cost_gbp", "cost_pct"))

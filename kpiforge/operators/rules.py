@@ -50,12 +50,13 @@ def _comparison(v: Column, path: str) -> tuple[Column, Column, Column]:
     return present, op, value
 
 
-def rule_registry(registrations: DataFrame) -> DataFrame:
+def rule_registry(registrations: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Judge each registration; accepted rules get their parsed threshold.
 
     Checks, first failure wins: known KPI, a name of two or more characters,
     an http(s) URL, a JSON-object condition, then a name not already taken by
-    an earlier accepted registration (by created_at, then id).
+    an earlier accepted registration (by created_at, then id).  ``taken`` lists
+    the names (column ``name``) of rules accepted in earlier batches.
     """
     v = _condition()
     url = F.lower(F.coalesce(F.col("webhook_url"), F.lit("")))
@@ -66,7 +67,11 @@ def rule_registry(registrations: DataFrame) -> DataFrame:
     judged = registrations.withColumn("_pre", checks)
     first = Window.partitionBy("name", F.col("_pre").isNull()).orderBy("created_at", "id")
     judged = judged.withColumn("_n", F.row_number().over(first))
-    reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(F.col("_n") > 1, "duplicate_name")
+    used = F.col("_n") > 1
+    if taken is not None:
+        judged = judged.join(taken.select("name").distinct().withColumn("_taken", F.lit(True)), "name", "left")
+        used = used | F.coalesce("_taken", F.lit(False))
+    reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(used, "duplicate_name")
     _, op, value = _comparison(v, "$.threshold")
     accepted = reason.isNull()
     return judged.select(
@@ -124,6 +129,16 @@ def rule_matches(rules: DataFrame, anomalies: DataFrame, drivers: DataFrame) ->
     return pairs.where(ok).select("rule_id", "rule_name", "kpi_name", "date", "value", "score")
 
 
+def rule_activity(registry: DataFrame, matches: DataFrame) -> DataFrame:
+    """Accepted rules, newest first, with how often and when each matched: noisy and dead rules."""
+    seen = matches.groupBy(F.col("rule_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("matches"), F.min("date").alias("first_match"), F.max("date").alias("last_match"))
+    return (registry.where("accepted").join(seen, "id", "left")
+            .select("id", "name", "trigger_kpi", "condition_json", "webhook_url", "enabled", "created_at",
+                    F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"), "first_match", "last_match")
+            .orderBy(F.col("created_at").desc(), F.col("id").desc()))
+
+
 def alert_payloads(matches: DataFrame, anomalies: DataFrame, rules: DataFrame,
                    triggered_at: Column | None = None) -> DataFrame:
     """JSON alert per match with an idempotency key stable across runs."""

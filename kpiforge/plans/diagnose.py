@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import access, anomaly, explain, rules
 from kpiforge.operators.drivers import SLA_KPI
+from kpiforge.plans import jobs
 from kpiforge.plans.mart import OpsMart
-from kpiforge.sources.store import new_run_id
+from kpiforge.sources.store import TableStore, materialize, new_run_id
 
 
 # anomalies -----------------------------------------------------------------------------------
@@ -20,7 +21,10 @@ def rolling_median_mad(spark: SparkSession, raw_dir: str, window_days: int = 14,
 
 def detect_anomalies(spark: SparkSession, raw_dir: str, threshold: float = 3.0, window_days: int = 14,
                      min_history: int = 14, kpi_names: list[str] | None = None) -> DataFrame:
-    return OpsMart(spark, raw_dir).detect(threshold, window_days, min_history, kpi_names)
+    """Flag abnormal KPI values and replace the stored anomalies of the listed KPIs (default all)."""
+    found = materialize(OpsMart(spark, raw_dir).detect(threshold, window_days, min_history, kpi_names), "detected")
+    jobs.replace_anomalies(TableStore.for_input(spark, raw_dir), found, kpi_names, new_run_id())
+    return found
 
 
 def list_anomalies(spark: SparkSession, raw_dir: str, status: str = "open", role: str = "exec") -> DataFrame:
@@ -114,12 +118,6 @@ def explain_kpi(spark: SparkSession, raw_dir: str, run_id: str | None = None) ->
 
 # alert rules ---------------------------------------------------------------------------------
 
-def rule_registry(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).rule_registry.select(
-        "id", "name", "trigger_kpi", "accepted", "reason", "enabled", "threshold_op",
-        "threshold_value", "created_at")
-
-
 def rule_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
     return OpsMart(spark, raw_dir).rule_matches
 

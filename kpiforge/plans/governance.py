@@ -11,6 +11,8 @@ from kpiforge.operators import access, governance
 from kpiforge.operators.kpis import framework_adoption_pct
 from kpiforge.operators.quality import DEFAULT_AS_OF
 from kpiforge.plans.mart import OpsMart
+from kpiforge.sources.raw import read_raw
+from kpiforge.sources.store import TableStore
 
 
 def api_usage_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -22,7 +24,26 @@ def usage_by_endpoint(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def feedback_ingest(spark: SparkSession, raw_dir: str, audit_ids: DataFrame | None = None) -> DataFrame:
-    return OpsMart(spark, raw_dir, audit_ids=audit_ids).feedback_judged.drop("notes")
+    """Judge ratings, log the accepted ones and quarantine the rest; a repeated delivery adds nothing."""
+    store = TableStore.for_input(spark, raw_dir)
+    judged = OpsMart(spark, raw_dir, audit_ids=audit_ids).feedback_judged
+    for log, rows in (("feedback", judged.where("accepted")), ("feedback_quarantine", judged.where("not accepted"))):
+        known = store.read_log(log, judged.schema).select("id")
+        store.append(log, rows.join(known, "id", "left_anti").select(*judged.columns))
+    return judged.drop("notes")
+
+
+def explanation_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well each KPI's explanations are received.
+
+    Stores every audit entry with its ratings, and the ratings that belong to none or are invalid.
+    """
+    store = TableStore.for_input(spark, raw_dir)
+    audit = read_raw(spark, raw_dir, "explain_audit")
+    judged = OpsMart(spark, raw_dir, audit_ids=audit).feedback_judged
+    store.replace("rejected_ratings", judged.where("not accepted"))
+    store.replace("rated_explanations", governance.audit_entries_with_feedback(audit, judged))
+    return governance.explanation_review(audit, judged)
 
 
 def audit_with_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:

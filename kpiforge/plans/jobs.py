@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.scalars import utc_date
 from kpiforge.operators import access, anomaly, contracts, explain, quality, rules
 from kpiforge.operators.quality import DEFAULT_AS_OF
 from kpiforge.plans.mart import OpsMart
-from kpiforge.sources.store import TableStore, new_run_id
+from kpiforge.sources.raw import CSV_OPTIONS, FACT_TABLES
+from kpiforge.sources.store import TableStore, materialize, new_run_id
 
 REPORT_SCHEMA = "table_name string, status string, details string"
 CONTRACT_LOG_SCHEMA = "run_id string, run_timestamp timestamp, table_name string, status string, details string"
@@ -160,17 +163,21 @@ def snapshot_replace(spark: SparkSession, raw_dir: str, kpi_names: list[str] | N
 
 # explanations ----------------------------------------------------------------------------------
 
-def explain_and_audit(store: TableStore, mart: OpsMart, run_id: str) -> tuple[DataFrame, DataFrame]:
-    """Explain every default anomaly together and append one audit row per explanation.
+def explain_and_audit(store: TableStore, mart: OpsMart, run_id: str, targets: DataFrame | None = None,
+                      table: str = "explanations") -> tuple[DataFrame, DataFrame]:
+    """Explain all ``targets`` together and append one audit row per explanation.
+
+    Targets are (kpi_name, date, request_id) rows with a request id each; by default every anomaly.
 
     Explanations are written first and both outputs are read from that
     copy, so the returned rows and the audit rows agree even if tasks are
-    retried.  Audit ids are hashes of the run and target: unique across
-    runs and the same on a retry.
+    retried.  Audit ids are hashes of the request id: unique across runs and
+    the same on a retry.
     """
-    targets = mart.anomalies.select("kpi_name", "date")
-    targets = targets.withColumn("request_id", explain.request_ids(targets, run_id))
-    explained_path = store.replace("explanations", mart.explain_targets(targets), run_id)
+    if targets is None:
+        targets = mart.anomalies.select("kpi_name", "date")
+        targets = targets.withColumn("request_id", explain.request_ids(targets, run_id))
+    explained_path = store.replace(table, mart.explain_targets(targets), run_id)
     explained = store.spark.read.parquet(explained_path)
     ev = (mart.driver_evidence.groupBy("kpi_name", "date")
           .agg(F.array_sort(F.collect_list(F.struct("dimension", "rank", "segment", "delta_abs",
@@ -178,7 +185,7 @@ def explain_and_audit(store: TableStore, mart: OpsMart, run_id: str) -> tuple[Da
                                                     "baseline_start", "baseline_end"))).alias("_ev")))
     json_opts = {"ignoreNullFields": "false"}
     audit = explained.join(ev, ["kpi_name", "date"], "left").select(
-        F.xxhash64(F.lit(run_id), F.col("kpi_name"), F.col("date"))
+        F.xxhash64("request_id")
         .bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("audit_id"),
         F.current_timestamp().alias("timestamp"), "kpi_name", "date",
         F.to_json(F.coalesce("_ev", F.array().cast(ev.schema["_ev"].dataType)), json_opts).alias("sql_used"),
@@ -197,12 +204,75 @@ def explain_audit_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     return explain_and_audit(TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id())[1]
 
 
-# exports ---------------------------------------------------------------------------------------
+def explain_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Explain every KPI and date that users asked about; refuse forbidden and unknown ones singly."""
+    store, mart, run_id = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id()
+    keys = ["kpi_name", "date"]
+    asked = (mart.raw("questions").where((F.col("kpi_name") != "") & F.col("date").isNotNull())
+             .select(*keys, F.coalesce("role", F.lit("anonymous")).alias("role")).distinct())
+    known = mart.kpi_daily.select(*keys, F.lit(True).alias("_known"))
+    outcome = (F.when(~access.any_role_may_see(F.col("role"), F.col("kpi_name")), "denied")
+               .when(F.col("_known").isNull(), "not_found").otherwise("explained"))
+    judged = asked.join(known, keys, "left").select(
+        *keys, "role", outcome.alias("outcome"),
+        F.sha2(F.to_json(F.struct(F.lit(run_id), *keys, "role")), 256).alias("request_id"))
+    explained, _ = explain_and_audit(
+        store, mart, run_id, judged.where("outcome = 'explained'").select(*keys, "request_id"), "asked_explanations")
+    return judged.join(explained.drop(*keys), "request_id", "left").select(
+        *keys, "role", "outcome", "value", "baseline_mean", "anomaly_score", "delta_vs_baseline", "drivers",
+        "actions", "evidence_rows")
+
+
+# catching up -----------------------------------------------------------------------------------
+
+def store_kpis(store: TableStore, mart: OpsMart) -> DataFrame:
+    """Replace the stored KPI table and the per-day counters it came from; returns the stored KPIs."""
+    store.replace("fact_days", mart.fact_days)
+    store.replace("fact_kpi_daily", mart.kpi_daily)
+    return store.read("fact_kpi_daily")
+
+
+def recount_days(store: TableStore, whole: OpsMart, arrived: dict[str, DataFrame]) -> DataFrame:
+    """Stored per-day counters with the days that new rows touch counted again from all their rows."""
+    touched = reduce(DataFrame.unionAll, [arrived[t].select("date_key") for t in FACT_TABLES]).distinct()
+    touched = materialize(touched, "touched_days")
+    rows = {t: whole.raw(t).join(touched, "date_key", "left_semi").select(*whole.raw(t).columns)
+            for t in FACT_TABLES}
+    fresh = OpsMart(whole.spark, whole.raw_dir, overrides=rows).fact_days
+    kept = store.read("fact_days").join(touched.select(F.col("date_key").cast("int")), "date_key", "left_anti")
+    return kept.unionByName(fresh)
+
+
+def mart_catch_up(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
+    """Load the mart as of ``cutoff``, bring it up to date with all later rows, report what moved.
+
+    Jobs of the week up to the cutoff that came with a third delivery count as late.  Only the days
+    that new rows touch are counted again.  Each stored table is replaced whole, so readers keep the
+    old version until the new one is complete, and the same rows delivered again change nothing.
+    """
+    store, whole = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir)
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    late_job = (day > F.lit(cutoff - dt.timedelta(days=7))) & F.coalesce(
+        F.col("source_batch").endswith("-3"), F.lit(False))
+    in_time = {t: day <= F.lit(cutoff) for t in FACT_TABLES}
+    in_time["fact_jobs"] = in_time["fact_jobs"] & ~late_job
+    in_time["api_requests"] = utc_date(F.col("requested_at")) <= F.lit(cutoff)
+    in_time["feedback"] = utc_date(F.col("created_at")) <= F.lit(cutoff)
+    first = OpsMart(spark, raw_dir, overrides={t: whole.raw(t).where(kept) for t, kept in in_time.items()})
+    before = store_kpis(store, first)
+
+    whole.fact_days = materialize(
+        recount_days(store, whole, {t: whole.raw(t).where(~in_time[t]) for t in FACT_TABLES}), "fact_days")
+    after = store_kpis(store, whole)
+    keys = ["kpi_name", "date"]
+    old = before.select(*keys, F.col("value").alias("value_before"), F.lit(True).alias("_old"))
+    return (after.join(old, keys, "left")
+            .where(F.col("_old").isNull() | ~F.col("value").eqNullSafe(F.col("value_before")))
+            .select(*keys, F.when(F.col("_old").isNull(), "added").otherwise("restated").alias("change"),
+                    "value_before", F.col("value").alias("value_after"), F.col("status").alias("status_after")))
 
-#: Quotes are doubled and white space stays, so that a file read back gives the same values.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# exports ---------------------------------------------------------------------------------------
 
 def mart_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Header CSV folder per clean table and the KPI table; counts are read back from the files."""
@@ -223,6 +293,44 @@ def mart_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+# alert rules -----------------------------------------------------------------------------------
+
+def register_rules(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Judge a batch of registrations against the stored rules; returns all registrations so far.
+
+    Accepted rules and rejected registrations (with their reason) are stored together.  A
+    registration that is already stored keeps its verdict, so a repeated batch adds nothing.
+    """
+    stored = store.read("rule_registrations")
+    if stored is None:
+        outcome = rules.rule_registry(batch)
+    else:
+        fresh = batch.join(stored.select("id"), "id", "left_anti")
+        outcome = stored.unionByName(rules.rule_registry(fresh, taken=stored.where("accepted")))
+    store.replace("rule_registrations", outcome)
+    return store.read("rule_registrations")
+
+
+def rule_registry(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register the batch of alert rules; its verdicts, accepted rules first and newest first."""
+    batch = OpsMart(spark, raw_dir).raw("automations")
+    verdicts = register_rules(TableStore.for_input(spark, raw_dir), batch)
+    return (verdicts.join(batch.select("id"), "id", "left_semi")
+            .select("id", "name", "trigger_kpi", "accepted", "reason", "enabled", "threshold_op",
+                    "threshold_value", "created_at")
+            .orderBy(F.col("accepted").desc(), F.col("created_at").desc(), F.col("id").desc()))
+
+
+def alert_rule_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register rules month by month, as they arrive, and list the stored ones with their matches."""
+    store, mart = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir)
+    arrivals = mart.raw("automations").withColumn("_month", F.trunc(utc_date(F.col("created_at")), "month"))
+    registry = register_rules(store, mart.raw("automations").limit(0))
+    for (month,) in arrivals.select("_month").distinct().orderBy("_month").collect():
+        registry = register_rules(store, arrivals.where(F.col("_month").eqNullSafe(F.lit(month))).drop("_month"))
+    return rules.rule_activity(registry, mart.match_rules(registry))
+
+
 # alert delivery --------------------------------------------------------------------------------
 
 def build_outbox(store: TableStore, mart: OpsMart, matches: DataFrame, anomalies: DataFrame,

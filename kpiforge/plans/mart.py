@@ -334,6 +334,10 @@ class OpsMart:
 
     @cached_property
     def rule_matches(self) -> DataFrame:
+        return self.match_rules(self.rule_registry)
+
+    def match_rules(self, registry: DataFrame) -> DataFrame:
+        """Matches of the default anomalies with the rules of ``registry``."""
         drv = self.top_drivers(rules.SEGMENT_DRIVER_DEPTH).join(
             self.anomalies.select("kpi_name", "date"), ["kpi_name", "date"], "left_semi")
-        return rules.rule_matches(self.rule_registry, self.anomalies, drv)
+        return rules.rule_matches(registry, self.anomalies, drv)

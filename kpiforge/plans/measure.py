@@ -11,6 +11,7 @@ from kpiforge.functions.scalars import round_half_away
 from kpiforge.operators import access, daily, kpis, measures
 from kpiforge.operators.quality import DEFAULT_AS_OF, dq_issue_days as issue_days
 from kpiforge.plans.mart import OpsMart
+from kpiforge.sources.store import TableStore
 
 DEFAULT_TO_DATE = dt.date(2026, 6, 29)
 RANGE_DAYS = 30
@@ -118,7 +119,15 @@ def satisfaction_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 # the KPI table and its views -----------------------------------------------------------------
 
 def kpi_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).kpi_daily
+    """Compute the daily KPI table and replace the stored one with it."""
+    store = TableStore.for_input(spark, raw_dir)
+    store.replace("fact_kpi_daily", OpsMart(spark, raw_dir).kpi_daily)
+    return store.read("fact_kpi_daily")
+
+
+def customer_cost_to_serve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = OpsMart(spark, raw_dir)
+    return measures.customer_cost_to_serve(m.dim("dim_customer"), m.jobs, m.comms, m.incidents)
 
 
 def kpi_latest(spark: SparkSession, raw_dir: str) -> DataFrame:

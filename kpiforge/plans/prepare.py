@@ -7,12 +7,14 @@ DataFrame; nothing is computed until the caller runs an action.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiforge.operators import contracts, scenarios
 from kpiforge.plans.mart import OpsMart
-from kpiforge.sources.raw import DIMENSION_TABLES, FACT_TABLES, read_as_found
+from kpiforge.sources.raw import DIMENSION_TABLES, FACT_TABLES, read_as_found, read_raw
 
 
 def clean_jobs(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -75,3 +77,21 @@ def key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = OpsMart(spark, raw_dir)
     return contracts.foreign_key_orphans({t: m.raw(t) for t in list(DIMENSION_TABLES) + list(FACT_TABLES)})
+
+
+def csv_ingest(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load all feeds from header CSV files and report rows, filled cells and text length per column.
+
+    Quoted line breaks are kept, so a file is read by one task: deliver large feeds as several files.
+    """
+    reports = []
+    for name in DIMENSION_TABLES + FACT_TABLES:
+        feed = read_raw(spark, csv_dir, name, "csv")
+        columns = [F.struct(
+            F.lit(c).alias("column_name"), F.count(F.col(c)).alias("filled"),
+            (F.coalesce(F.sum(F.length(c)), F.lit(0)) if kind == "string" else F.lit(None)).cast("bigint")
+            .alias("characters")) for c, kind in feed.dtypes]
+        reports.append(feed.agg(F.count(F.lit(1)).alias("row_count"), F.array(*columns).alias("_c"))
+                       .select(F.lit(name).alias("table_name"), "row_count", F.inline("_c"))
+                       .select("table_name", "column_name", "row_count", "filled", "characters"))
+    return reduce(DataFrame.unionAll, reports)

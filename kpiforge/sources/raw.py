@@ -41,11 +41,25 @@ RAW_SCHEMAS: dict[str, str] = {
         "role string, status_code int"),
     "feedback": (
         "id bigint, audit_id bigint, rating int, notes string, created_at timestamp"),
+    "kpi_definition_changes": (
+        "change_id bigint, kpi_name string, direction string, threshold_good double, "
+        "threshold_bad double, owner_role string, refresh_cadence string, reason string, "
+        "requested_at timestamp"),
+    "questions": (
+        "question_id string, question string, kpi_name string, date date, role string, "
+        "asked_at timestamp"),
+    "explain_audit": (
+        "audit_id bigint, explained_at timestamp, kpi_name string, date date, role string, "
+        "request_id string"),
 }
 
 DIMENSION_TABLES = ("dim_site", "dim_customer", "dim_carrier", "dim_product", "dim_category")
 FACT_TABLES = ("fact_jobs", "fact_comms", "fact_incidents", "fact_automation_events")
 
+#: Quotes are doubled, line breaks may stand inside quotes, and white space belongs to the value.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def table_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{raw_dir.rstrip('/')}/{name}.{fmt}"
@@ -70,13 +84,12 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A header CSV feed as text columns cast to the feed's declared schema."""
     declared = [c.strip().split(" ", 1) for c in RAW_SCHEMAS[name].split(",")]
-    text = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    # A fixed line separator keeps carriage returns inside values as they are.
+    text = spark.read.options(**CSV_OPTIONS, lineSep="\n", mode="PERMISSIVE").csv(path)
     missing = [c for c, _ in declared if c not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks columns: {', '.join(sorted(missing))}")
-    return text.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c)
+    return text.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.nullif(F.col(c), F.lit("")).alias(c)
                          for c, t in declared])
 
 

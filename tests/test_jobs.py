@@ -42,10 +42,11 @@ def clean_feeds(spark):
 
 
 def test_gate_failure_stops_refresh(spark, odd_dir):
+    store = TableStore.for_input(spark, odd_dir)
+    before = store.current_path("fact_kpi_daily")
     rows = jobs.mart_refresh(spark, odd_dir).collect()
     assert any(r.status == "failed" for r in rows)
-    store = TableStore.for_input(spark, odd_dir)
-    assert store.read("fact_kpi_daily") is None
+    assert store.current_path("fact_kpi_daily") == before
     log = store.read_log("contract_log", jobs.CONTRACT_LOG_SCHEMA)
     assert log.count() >= len(rows)
 

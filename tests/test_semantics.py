@@ -186,7 +186,7 @@ def test_definition_upsert_and_role_lists(spark):
     assert merged.count() == 13
     assert merged.where("kpi_name = 'sla_breach_rate_pct'").first().threshold_good == 4.0
     assert kpis.framework_adoption_pct(merged).first().value == round(100 * 12 / 13, 2)
-    by_role = {r.role: r.kpi_names for r in access.metrics_by_role(spark, defs).collect()}
+    by_role = {r.role: r.kpi_names for r in access.metrics_by_role(defs).collect()}
     assert len(by_role["exec"]) == 12 and "cost_leakage_estimate_gbp" not in by_role["ops"]
     assert [r.kpi_name for r in access.definitions_for_role(defs, "anonymous").collect()] == []
 
