@@ -278,6 +278,17 @@ def test_main_text_leaves_out_everything_else(spark):
     assert found[20] == found[21] == ""
 
 
+def main_text(html: str) -> list[str]:
+    return [text for text, kind in pages.blocks(html) if kind != pages.OTHER]
+
+
+@pytest.mark.parametrize("wrapper", ['div class="layout with-sidebar"', "div class='no-sidebar'", "div id=has-comments",
+                                     'div class="page sidebar"', "form"])
+def test_frames_around_an_article_are_kept(wrapper):
+    html = f"<{wrapper}><article><p>The story.</p></article><div class='big ad'>Buy</div></{wrapper.split()[0]}>"
+    assert main_text(html) == ["The story."]
+
+
 def test_suffix_ranks_are_the_order_of_beginnings():
     tokens = np.random.default_rng(1).integers(0, 3, 200)
     ranks = pages.suffix_ranks(tokens, 8)
