@@ -289,6 +289,14 @@ def test_frames_around_an_article_are_kept(wrapper):
     assert main_text(html) == ["The story."]
 
 
+@pytest.mark.parametrize("before", ["<svg class='icon'/>", "<svg-icon></svg-icon>", "<button-group></button-group>", "<button>",
+                                    "<svg><svg><title>Icon</title></svg>Icon</svg>", "<title>The <div> tag</title>"])
+def test_hidden_elements_end_where_they_end(before):
+    html = f"<div>{before}<article><p>The story.</p></article><button>Send</button><svg><path/></svg></div><p>More</p>"
+    assert main_text(html)[0] == "The story."
+    assert not {"Send", "Icon"} & set(" ".join(main_text(html)).split())
+
+
 def test_suffix_ranks_are_the_order_of_beginnings():
     tokens = np.random.default_rng(1).integers(0, 3, 200)
     ranks = pages.suffix_ranks(tokens, 8)
