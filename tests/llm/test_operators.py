@@ -297,6 +297,15 @@ def test_hidden_elements_end_where_they_end(before):
     assert not {"Send", "Icon"} & set(" ".join(main_text(html)).split())
 
 
+def test_text_beside_a_small_article_is_kept(spark):
+    notice = "<div>We use small files to make this site work well for you</div>"
+    html = "{n}<div>Story {i} stands in a plain element</div><article><p>Read this too</p></article>"
+    found = pages.extract_text(spark.createDataFrame(
+        [(i, f"http://a.example/{i}", html.format(n=notice, i=i)) for i in range(3)], "page_id int, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Story {i} stands in a plain element\n\nRead this too" for i in range(3)}
+
+
 def test_suffix_ranks_are_the_order_of_beginnings():
     tokens = np.random.default_rng(1).integers(0, 3, 200)
     ranks = pages.suffix_ranks(tokens, 8)
