@@ -306,9 +306,18 @@ def test_text_beside_a_small_article_is_kept(spark):
         i: f"Story {i} stands in a plain element\n\nRead this too" for i in range(3)}
 
 
-def test_suffix_ranks_are_the_order_of_beginnings():
-    tokens = np.random.default_rng(1).integers(0, 3, 200)
-    ranks = pages.suffix_ranks(tokens, 8)
-    begin = [tuple(tokens[i:i + 8]) for i in range(len(tokens))]
-    order = {b: i for i, b in enumerate(sorted(set(begin)))}
-    assert ranks.tolist() == [order[b] for b in begin]
+def test_notices_are_found_on_hosts_of_any_size(spark):
+    notice = "<div>notice {n} tells in some words what readers may do here</div>"
+    rows = [(i, "http://a.example/", (notice.format(n=i % 20) if i < 40 else "") + f"<p>{i} is a story</p>") for i in range(5000)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"{i} is a story" for i in range(5000)}
+
+
+def test_runs_of_words_are_equal_if_their_words_are():
+    tokens = np.random.default_rng(1).integers(0, 3, 200).astype(str).tolist()
+    texts = [tokens[:90], tokens[90:95], [], tokens[95:]]
+    joined = [" ".join(text).encode() for text in texts]
+    found, row, at = pages.runs(np.frombuffer(b"".join(joined), np.uint8), np.cumsum([0] + [len(t) for t in joined]), 8)
+    expected = [(i, j, tuple(text[j:j + 8])) for i, text in enumerate(texts) for j in range(len(text) - 7)]
+    assert list(zip(row.tolist(), at.tolist())) == [(i, j) for i, j, _ in expected]
+    assert len(set(found.tolist())) == len({run for *_, run in expected}) == len({*zip(found.tolist(), (r for *_, r in expected))})
