@@ -9,15 +9,19 @@ that it shares with the one before it, and the rest.  A loser tree merges the ru
 carries those lengths along, so no known prefix is compared twice.  The merged order gives for
 each string how far its right part agrees with others; where the bytes left of the anchor agree as well,
 the string is a repeat.
+
+A line that very many texts have in common would bring all their suffixes to one task.  Strings at such anchors
+are counted by their hashes instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.frequency import Frequencies, count_items, map_of, on_map
@@ -30,6 +34,8 @@ GRAM = 16
 RUN = 30_000
 #: Text bytes whose repeated suffixes one task merges.
 PART_BYTES = 8 << 20
+#: Suffixes with the same beginning that one task merges; the strings of larger crowds are counted by hash.
+CROWD = 10_000
 _PLACE_BITS = np.uint64(30)
 RUN_SCHEMA = ("part int, count int, shared binary, sizes binary, tails binary, lefts binary, left_sizes binary, "
               "least binary, many binary, names binary")
@@ -84,6 +90,13 @@ class Anchors:
         whole = self.hasher.of(self.low, self.high + self.length)
         return mix(whole + (self.at - self.low).astype(np.uint64)).view(np.int64)
 
+    def strings(self, take: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all strings of the anchors ``take``, the anchor of each, and where it starts, counted from there."""
+        sizes = self.high[take] - self.low[take] + 1
+        anchor = np.repeat(take, sizes)
+        starts = self.low[anchor] + np.arange(len(anchor)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return self.hasher.of(starts, starts + self.length), anchor, starts - self.at[anchor]
+
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix, of which ``known`` bytes need no comparison."""
@@ -169,8 +182,11 @@ def make_run(records: dict[int, tuple], parts: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
 
-def sorted_runs(docs: DataFrame, length: int, parts: int, seen: Frequencies) -> DataFrame:
-    """Front-coded runs of the suffixes that may repeat.  What a task finds several times it sends once, marked."""
+def sorted_runs(docs: DataFrame, length: int, parts: int, seen: Frequencies, crowd: int = CROWD) -> DataFrame:
+    """Front-coded runs of the suffixes that may repeat, without crowds.
+
+    What a task finds several times it sends once, marked.
+    """
     held = docs.sparkSession.sparkContext.broadcast(seen)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +195,8 @@ def sorted_runs(docs: DataFrame, length: int, parts: int, seen: Frequencies) ->
             for _, data, offsets in slices(batch, "text"):
                 anchors = Anchors(data, offsets, length)
                 common = anchors.common()
-                take = np.flatnonzero(held.value.frequency(common))
+                often = held.value.frequency(common)
+                take = np.flatnonzero((often > 0) & (often <= crowd))
                 part = (common[take] % np.uint64(parts)).tolist()
                 text = data.tobytes()
                 for name, part, at, low, high in zip(anchors.names()[take].tolist(), part, anchors.at[take].tolist(),
@@ -234,6 +251,47 @@ def repeated_strings(table: pa.Table, length: int) -> pa.Table:
     return pa.table({"name": names[row], "first": pa.array(1 - end, pa.int32()), "last": pa.array(-begin, pa.int32())})
 
 
+def crowded_strings(docs: DataFrame, length: int, seen: Frequencies, crowd: int) -> DataFrame:
+    """Like ``repeated_strings``, for the suffixes of crowds."""
+    spark = docs.sparkSession
+    held = spark.sparkContext.broadcast(seen)
+
+    def crowded(anchors: Anchors) -> np.ndarray:
+        return np.flatnonzero(held.value.frequency(anchors.common()) > crowd)
+
+    def strings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        anchors = Anchors(data, offsets, length)
+        return anchors.strings(crowded(anchors))[0]
+
+    # An anchor has half its reach of strings on average.
+    again = spark.sparkContext.broadcast(
+        count_items(docs, strings, int(seen.counts[seen.counts > crowd].sum()) * length * 3 // 8))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times: Counter[int] = Counter()
+        for batch in batches:
+            for _, data, offsets in slices(batch, "text"):
+                anchors = Anchors(data, offsets, length)
+                names, few = anchors.names(), []
+                for i in crowded(anchors).tolist():
+                    times[names[i]] += 1
+                    # Two of the same are enough to tell that their strings repeat.
+                    if times[names[i]] <= 2:
+                        few.append(i)
+                found, anchor, start = anchors.strings(np.array(few, np.int64))
+                take = np.flatnonzero(again.value.frequency(found))
+                yield pa.record_batch({"string": found[take].view(np.int64), "name": names[anchor[take]],
+                                       "start": pa.array(start[take], pa.int32())})
+
+    places = docs.select("text").mapInArrow(find, "string bigint, name bigint, start int")
+    repeated = written(places.groupBy("string").count().filter("count > 1").select("string"), "crowded")
+    # Starts in a row make one range.
+    row = F.row_number().over(Window.partitionBy("name").orderBy("start"))
+    return (places.join(repeated, "string").select("name", "start").distinct()
+            .withColumn("range", F.col("start") - row).groupBy("name", "range")
+            .agg(F.min("start").alias("first"), F.max("start").alias("last")).select("name", "first", "last"))
+
+
 def suffix_places(docs: DataFrame, length: int, seen: Frequencies) -> DataFrame:
     """Where in which text (key) each suffix that may repeat has its anchor; a task gives equal texts once."""
     held = docs.sparkSession.sparkContext.broadcast(seen)
@@ -253,7 +311,7 @@ def suffix_places(docs: DataFrame, length: int, seen: Frequencies) -> DataFrame:
     return docs.select("key", "text").mapInArrow(place, "name bigint, key bigint, at bigint")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
     """Cut from each text every byte of a string of ``length`` bytes that also starts anywhere else.
 
     Returns doc_id, n_bytes, the removed spans (start, end, in bytes of the UTF-8 text) and what is kept, as
@@ -266,8 +324,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     seen = count_items(docs, lambda data, offsets: Anchors(data, offsets, length).common(), total // 80)
     parts = max(1, -(-total // PART_BYTES))
-    repeats = written(sorted_runs(docs, length, parts, seen).groupBy("part").applyInArrow(
-        lambda table: repeated_strings(table, length), "name bigint, first int, last int").distinct(), "repeats")
+    repeats = sorted_runs(docs, length, parts, seen, crowd).groupBy("part").applyInArrow(
+        lambda table: repeated_strings(table, length), "name bigint, first int, last int").distinct()
+    if (seen.counts > crowd).any():
+        repeats = repeats.unionByName(crowded_strings(docs, length, seen, crowd))
+    repeats = written(repeats, "repeats")
     spans = written(suffix_places(docs, length, seen).join(repeats, "name")
                     .select("key", F.struct((F.col("at") + F.col("first")).alias("start"),
                                             (F.col("at") + F.col("last") + length).alias("end")).alias("span"))

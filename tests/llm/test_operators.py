@@ -149,9 +149,21 @@ def test_repeated_strings_match_brute_force(docs, rows, nothing):
     found = repeats.remove_repeats(docs, length).collect()
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == sorted(want)
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans) for r in found)
+    counted = repeats.remove_repeats(docs, length, crowd=2).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in counted) == sorted(want)
     assert repeats.remove_repeats(nothing, length).count() == 0
 
 
+def test_a_line_in_very_many_texts_does_not_fill_one_task(spark):
+    line = " ".join(f"term{i}" for i in range(45))
+    around = lambda i: hashlib.shake_128(str(i).encode()).hexdigest(128)
+    docs = spark.createDataFrame([(i, around(i) + line + around(-i - 1)) for i in range(6_000)], "doc_id long, text string")
+    seen = repeats.count_items(docs, lambda data, offsets: repeats.Anchors(data, offsets, 400).common(), 50_000)
+    most = repeats.sorted_runs(docs, 400, 1, seen, crowd=1000).groupBy("part").agg({"count": "sum"}).collect()
+    assert all(row[1] < 2000 for row in most)
+    assert {len(r.kept) for r in repeats.remove_repeats(docs, crowd=1000).collect()} == {512 + len(line)}
+
+
 def test_merge_keeps_order_and_common_prefixes():
     draw = random.Random(5)
     word = lambda: bytes(draw.choices(b"ab", k=draw.randint(0, 9)))
