@@ -60,12 +60,17 @@ CLEAN_COLUMNS: dict[str, list[tuple[str, str]]] = {
 NULLABLE_COLUMNS = {("fact_jobs", "delivered_date_key"), ("fact_automation_events", "notes")}
 
 
-def _conform(df: DataFrame, table: str, overrides: dict[str, Column]) -> DataFrame:
+# Text columns of each fact whose dates belong in the calendar.
+OBSERVED_DATES = {"fact_jobs": ["date", "promised_date", "delivered_date"], "fact_comms": ["date"],
+                  "fact_incidents": ["date"], "fact_automation_events": ["date"]}
+
+
+def _conform(df: DataFrame, table: str, overrides: dict[str, Column], extra: tuple[Column, ...] = ()) -> DataFrame:
     cols = []
     for name, dtype in CLEAN_COLUMNS[table]:
         expr = overrides.get(name, F.col(name))
         cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def _checked_key(date_text: str, key: str, label: str) -> Column:
@@ -76,7 +81,7 @@ def _checked_key(date_text: str, key: str, label: str) -> Column:
     return F.when(required_date(F.col(date_text), label).isNotNull(), F.col(key))
 
 
-def conformed_rows(raw: DataFrame, table: str) -> DataFrame:
+def conformed_rows(raw: DataFrame, table: str, extra: tuple[Column, ...] = ()) -> DataFrame:
     """Contract columns of a raw fact with date checks, without dropping repeated rows.
 
     For consumers that only count distinct ids or collect distinct keys,
@@ -90,7 +95,13 @@ def conformed_rows(raw: DataFrame, table: str) -> DataFrame:
         overrides["value_gbp"] = parse_plain_number(F.col("value_gbp"))
     if table == "fact_comms":
         overrides["response_minutes"] = parse_whole_number(F.col("response_minutes"))
-    return _conform(raw, table, overrides)
+    return _conform(raw, table, overrides, extra)
+
+
+def rows_to_store(raw: DataFrame, table: str) -> DataFrame:
+    """Distinct clean rows with a hash of all their raw columns and the calendar dates they mention."""
+    dates = F.array_compact(F.array(*[optional_date(F.col(c)) for c in OBSERVED_DATES[table]]))
+    return conformed_rows(raw.distinct(), table, (F.xxhash64(*raw.columns).alias("row_hash"), dates.alias("seen_dates")))
 
 
 def clean_jobs(raw_jobs: DataFrame) -> DataFrame:
@@ -134,14 +145,17 @@ def build_dim_date(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: Dat
     days without activity are absent.  Each feed is scanned once, and the
     distinct dates are partially aggregated before the single shuffle.
     """
-    def observed(df: DataFrame, cols: list[str]) -> DataFrame:
-        parsed = F.array(*[optional_date(F.col(c)) for c in cols])
+    def observed(df: DataFrame, table: str) -> DataFrame:
+        parsed = F.array(*[optional_date(F.col(c)) for c in OBSERVED_DATES[table]])
         return df.select(F.explode(parsed).alias("date"))
 
-    dates = (observed(raw_jobs, ["date", "promised_date", "delivered_date"])
-             .unionByName(observed(raw_comms, ["date"]))
-             .unionByName(observed(raw_incidents, ["date"]))
-             .unionByName(observed(raw_events, ["date"])))
+    return calendar_of(observed(raw_jobs, "fact_jobs").unionByName(observed(raw_comms, "fact_comms"))
+                       .unionByName(observed(raw_incidents, "fact_incidents"))
+                       .unionByName(observed(raw_events, "fact_automation_events")))
+
+
+def calendar_of(dates: DataFrame) -> DataFrame:
+    """Calendar attributes of the distinct dates in ``date``."""
     dates = dates.where(F.col("date").isNotNull()).distinct()
     return dates.select(
         date_to_key(F.col("date")).alias("date_key"),

@@ -9,6 +9,7 @@ from kpiforge.operators import access, anomaly, explain, rules
 from kpiforge.operators.drivers import SLA_KPI
 from kpiforge.plans import jobs
 from kpiforge.plans.mart import OpsMart
+from kpiforge.plans.stored import current_mart
 from kpiforge.sources.store import TableStore, materialize, new_run_id
 
 
@@ -16,100 +17,100 @@ from kpiforge.sources.store import TableStore, materialize, new_run_id
 
 def rolling_median_mad(spark: SparkSession, raw_dir: str, window_days: int = 14,
                        min_history: int = 14) -> DataFrame:
-    return OpsMart(spark, raw_dir).scored(window_days, min_history)
+    return current_mart(spark, raw_dir).scored(window_days, min_history)
 
 
 def detect_anomalies(spark: SparkSession, raw_dir: str, threshold: float = 3.0, window_days: int = 14,
                      min_history: int = 14, kpi_names: list[str] | None = None) -> DataFrame:
     """Flag abnormal KPI values and replace the stored anomalies of the listed KPIs (default all)."""
-    found = materialize(OpsMart(spark, raw_dir).detect(threshold, window_days, min_history, kpi_names), "detected")
+    found = materialize(current_mart(spark, raw_dir).detect(threshold, window_days, min_history, kpi_names), "detected")
     jobs.replace_anomalies(TableStore.for_input(spark, raw_dir), found, kpi_names, new_run_id())
     return found
 
 
 def list_anomalies(spark: SparkSession, raw_dir: str, status: str = "open", role: str = "exec") -> DataFrame:
-    return anomaly.list_anomalies(OpsMart(spark, raw_dir).anomalies, access.ROLE_GRANTS.get(role, []), status)
+    return anomaly.list_anomalies(current_mart(spark, raw_dir).anomalies, access.ROLE_GRANTS.get(role, []), status)
 
 
 def kpi_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).snapshot
+    return current_mart(spark, raw_dir).snapshot
 
 
 def what_changed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return explain.what_changed(OpsMart(spark, raw_dir).kpi_daily)
+    return explain.what_changed(current_mart(spark, raw_dir).kpi_daily)
 
 
 def kpi_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return explain.kpi_trend(OpsMart(spark, raw_dir).kpi_daily)
+    return explain.kpi_trend(current_mart(spark, raw_dir).kpi_daily)
 
 
 # star joins and drivers ------------------------------------------------------------------------
 
 def comms_star(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).comms_star
+    return current_mart(spark, raw_dir).comms_star
 
 
 def jobs_star(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).jobs_star
+    return current_mart(spark, raw_dir).jobs_star
 
 
 def sla_segment_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).sla_segment_stats
+    return current_mart(spark, raw_dir).sla_segment_stats
 
 
 def exception_segment_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).exception_segment_stats
+    return current_mart(spark, raw_dir).exception_segment_stats
 
 
 def segment_vs_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).segment_vs_baseline
+    return current_mart(spark, raw_dir).segment_vs_baseline
 
 
 def driver_contributions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).driver_contributions
+    return current_mart(spark, raw_dir).driver_contributions
 
 
 def driver_evidence(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).driver_evidence
+    return current_mart(spark, raw_dir).driver_evidence
 
 
 def sla_top_drivers(spark: SparkSession, raw_dir: str, top_n: int = 3) -> DataFrame:
-    return OpsMart(spark, raw_dir).sla_top_drivers(top_n)
+    return current_mart(spark, raw_dir).sla_top_drivers(top_n)
 
 
 def exception_top_drivers(spark: SparkSession, raw_dir: str, top_n: int = 3) -> DataFrame:
-    return OpsMart(spark, raw_dir).exception_top_drivers(top_n)
+    return current_mart(spark, raw_dir).exception_top_drivers(top_n)
 
 
 def dq_top_drivers(spark: SparkSession, raw_dir: str, top_n: int = 3) -> DataFrame:
-    return OpsMart(spark, raw_dir).dq_top_drivers(top_n)
+    return current_mart(spark, raw_dir).dq_top_drivers(top_n)
 
 
 def top_drivers(spark: SparkSession, raw_dir: str, top_n: int = 3) -> DataFrame:
-    return OpsMart(spark, raw_dir).top_drivers(top_n)
+    return current_mart(spark, raw_dir).top_drivers(top_n)
 
 
 # explanations --------------------------------------------------------------------------------
 
 def expected_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).expected_impact
+    return current_mart(spark, raw_dir).expected_impact
 
 
 def recommended_actions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).recommended_actions
+    return current_mart(spark, raw_dir).recommended_actions
 
 
 def worst_sla_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).worst_sla_segments()
+    return current_mart(spark, raw_dir).worst_sla_segments()
 
 
 def worst_exception_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).worst_exception_segments()
+    return current_mart(spark, raw_dir).worst_exception_segments()
 
 
 def explain_kpi(spark: SparkSession, raw_dir: str, run_id: str | None = None) -> DataFrame:
     """Explanation of every default anomaly, with a request id per explanation."""
-    m = OpsMart(spark, raw_dir)
+    m = current_mart(spark, raw_dir)
     run_id = run_id or new_run_id()
     targets = m.anomalies.select("kpi_name", "date")
     targets = targets.withColumn("request_id", explain.request_ids(targets, run_id))
@@ -119,11 +120,11 @@ def explain_kpi(spark: SparkSession, raw_dir: str, run_id: str | None = None) ->
 # alert rules ---------------------------------------------------------------------------------
 
 def rule_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return OpsMart(spark, raw_dir).rule_matches
+    return current_mart(spark, raw_dir).rule_matches
 
 
 def alert_payloads(spark: SparkSession, raw_dir: str) -> DataFrame:
-    m = OpsMart(spark, raw_dir)
+    m = current_mart(spark, raw_dir)
     return rules.alert_payloads(m.rule_matches, m.anomalies, m.rule_registry).select(
         "rule_id", "kpi_name", "date", "idempotency_key", "payload")
 

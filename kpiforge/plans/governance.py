@@ -11,6 +11,7 @@ from kpiforge.operators import access, governance
 from kpiforge.operators.kpis import framework_adoption_pct
 from kpiforge.operators.quality import DEFAULT_AS_OF
 from kpiforge.plans.mart import OpsMart
+from kpiforge.plans.stored import current_mart
 from kpiforge.sources.raw import read_raw
 from kpiforge.sources.store import TableStore
 
@@ -55,7 +56,7 @@ def governance_scorecard(spark: SparkSession, raw_dir: str, role: str = "exec",
     """One row: quality checks, adoption, newest quality KPI, API usage and feedback summary."""
     if role not in access.KNOWN_ROLES:
         raise PermissionError(f"role {role!r} may not read the scorecard")
-    m = OpsMart(spark, raw_dir, as_of=as_of)
+    m = current_mart(spark, raw_dir, as_of)
     checks = m.dq_checks.agg(F.array_sort(F.collect_list(F.struct(
         "check_name", "table_name", "status", "score"))).alias("checks"))
     adoption = framework_adoption_pct(m.definitions).select(F.col("value").alias("framework_adoption_pct"))

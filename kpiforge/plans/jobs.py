@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,11 @@ from pyspark.sql import functions as F
 from kpiforge.functions.scalars import utc_date
 from kpiforge.operators import access, anomaly, contracts, explain, quality, rules
 from kpiforge.operators.quality import DEFAULT_AS_OF
+from kpiforge.plans.day_facts import DayFacts
 from kpiforge.plans.mart import OpsMart
-from kpiforge.sources.raw import CSV_OPTIONS, FACT_TABLES
-from kpiforge.sources.store import TableStore, materialize, new_run_id
+from kpiforge.plans.stored import OTHER_FEEDS, StoredMart, current_mart, fact_source, other_source
+from kpiforge.sources.raw import CSV_OPTIONS, FACT_TABLES, feed_states
+from kpiforge.sources.store import TableStore, new_run_id
 
 REPORT_SCHEMA = "table_name string, status string, details string"
 CONTRACT_LOG_SCHEMA = "run_id string, run_timestamp timestamp, table_name string, status string, details string"
@@ -123,7 +124,7 @@ def write_quality(store: TableStore, mart: OpsMart, run_id: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     store = TableStore.for_input(spark, raw_dir)
-    write_quality(store, OpsMart(spark, raw_dir, as_of=as_of), new_run_id())
+    write_quality(store, current_mart(spark, raw_dir, as_of), new_run_id())
     return store.read("data_quality_results").select("check_name", "table_name", "score", "status")
 
 
@@ -137,6 +138,7 @@ def mart_refresh(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_
     gate = run_contract_gate(store, mart, run_id)
     if not gate.passed:
         return gate.rows
+    mart = current_mart(spark, raw_dir, as_of)
     write_clean_layer(store, mart, run_id)
     store.replace("kpi_definitions", mart.definitions, run_id)
     write_quality(store, mart, run_id)
@@ -157,7 +159,7 @@ def replace_anomalies(store: TableStore, fresh: DataFrame, kpi_names: list[str]
 
 def snapshot_replace(spark: SparkSession, raw_dir: str, kpi_names: list[str] | None = None) -> DataFrame:
     store = TableStore.for_input(spark, raw_dir)
-    fresh = OpsMart(spark, raw_dir).detect(kpi_names=kpi_names)
+    fresh = current_mart(spark, raw_dir).detect(kpi_names=kpi_names)
     return replace_anomalies(store, fresh, kpi_names, new_run_id())
 
 
@@ -197,16 +199,16 @@ def explain_and_audit(store: TableStore, mart: OpsMart, run_id: str, targets: Da
 
 
 def explain_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return explain_and_audit(TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id())[0]
+    return explain_and_audit(TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir), new_run_id())[0]
 
 
 def explain_audit_log(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return explain_and_audit(TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id())[1]
+    return explain_and_audit(TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir), new_run_id())[1]
 
 
 def explain_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Explain every KPI and date that users asked about; refuse forbidden and unknown ones singly."""
-    store, mart, run_id = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id()
+    store, mart, run_id = TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir), new_run_id()
     keys = ["kpi_name", "date"]
     asked = (mart.raw("questions").where((F.col("kpi_name") != "") & F.col("date").isNotNull())
              .select(*keys, F.coalesce("role", F.lit("anonymous")).alias("role")).distinct())
@@ -225,51 +227,63 @@ def explain_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # catching up -----------------------------------------------------------------------------------
 
-def store_kpis(store: TableStore, mart: OpsMart) -> DataFrame:
-    """Replace the stored KPI table and the per-day counters it came from; returns the stored KPIs."""
-    store.replace("fact_days", mart.fact_days)
-    store.replace("fact_kpi_daily", mart.kpi_daily)
-    return store.read("fact_kpi_daily")
+def _feed_rows_until(spark: SparkSession, raw_dir: str, cutoff: dt.date) -> dict[str, DataFrame]:
+    """Requests and ratings that had arrived by the end of a day."""
+    raw = OpsMart(spark, raw_dir).raw
+    return {"api_requests": raw("api_requests").where(utc_date(F.col("requested_at")) <= F.lit(cutoff)),
+            "feedback": raw("feedback").where(utc_date(F.col("created_at")) <= F.lit(cutoff))}
 
 
-def recount_days(store: TableStore, whole: OpsMart, arrived: dict[str, DataFrame]) -> DataFrame:
-    """Stored per-day counters with the days that new rows touch counted again from all their rows."""
-    touched = reduce(DataFrame.unionAll, [arrived[t].select("date_key") for t in FACT_TABLES]).distinct()
-    touched = materialize(touched, "touched_days")
-    rows = {t: whole.raw(t).join(touched, "date_key", "left_semi").select(*whole.raw(t).columns)
-            for t in FACT_TABLES}
-    fresh = OpsMart(whole.spark, whole.raw_dir, overrides=rows).fact_days
-    kept = store.read("fact_days").join(touched.select(F.col("date_key").cast("int")), "date_key", "left_anti")
-    return kept.unionByName(fresh)
+def moved_kpis(before: DataFrame, after: DataFrame) -> DataFrame:
+    """KPI values that were added, restated or removed between two states of the KPI table."""
+    keys = ["kpi_name", "date"]
+    old = before.select(*keys, F.col("value").alias("value_before"), F.lit(True).alias("_old"))
+    new = after.select(*keys, F.col("value").alias("value_after"), F.col("status").alias("status_after"),
+                       F.lit(True).alias("_new"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("restated")
+    return (old.join(new, keys, "full_outer").withColumn("change", change)
+            .where((F.col("change") != "restated") | ~F.col("value_after").eqNullSafe(F.col("value_before")))
+            .select(*keys, "change", "value_before", "value_after", "status_after"))
 
 
 def mart_catch_up(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2026, 6, 15)) -> DataFrame:
     """Load the mart as of ``cutoff``, bring it up to date with all later rows, report what moved.
 
     Jobs of the week up to the cutoff that came with a third delivery count as late.  Only the days
-    that new rows touch are counted again.  Each stored table is replaced whole, so readers keep the
-    old version until the new one is complete, and the same rows delivered again change nothing.
+    that new rows touch are read and written again.  Each step becomes visible as a whole,
+    and the same rows delivered again change nothing.
     """
-    store, whole = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir)
+    raw = OpsMart(spark, raw_dir).raw
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     late_job = (day > F.lit(cutoff - dt.timedelta(days=7))) & F.coalesce(
         F.col("source_batch").endswith("-3"), F.lit(False))
     in_time = {t: day <= F.lit(cutoff) for t in FACT_TABLES}
     in_time["fact_jobs"] = in_time["fact_jobs"] & ~late_job
-    in_time["api_requests"] = utc_date(F.col("requested_at")) <= F.lit(cutoff)
-    in_time["feedback"] = utc_date(F.col("created_at")) <= F.lit(cutoff)
-    first = OpsMart(spark, raw_dir, overrides={t: whole.raw(t).where(kept) for t, kept in in_time.items()})
-    before = store_kpis(store, first)
-
-    whole.fact_days = materialize(
-        recount_days(store, whole, {t: whole.raw(t).where(~in_time[t]) for t in FACT_TABLES}), "fact_days")
-    after = store_kpis(store, whole)
-    keys = ["kpi_name", "date"]
-    old = before.select(*keys, F.col("value").alias("value_before"), F.lit(True).alias("_old"))
-    return (after.join(old, keys, "left")
-            .where(F.col("_old").isNull() | ~F.col("value").eqNullSafe(F.col("value_before")))
-            .select(*keys, F.when(F.col("_old").isNull(), "added").otherwise("restated").alias("change"),
-                    "value_before", F.col("value").alias("value_after"), F.col("status").alias("status_after")))
+    facts = DayFacts(TableStore.for_input(spark, raw_dir))
+    facts.load({t: raw(t).where(kept) for t, kept in in_time.items()}, f"until {cutoff}")
+    before = StoredMart(facts, raw_dir, f"until {cutoff}", overrides=_feed_rows_until(spark, raw_dir, cutoff)).kpi_daily
+
+    states = feed_states(spark, raw_dir, FACT_TABLES + OTHER_FEEDS)
+    facts.add({t: raw(t).where(~in_time[t]) for t in FACT_TABLES}, fact_source(states))
+    after = StoredMart(facts, raw_dir, other_source(states)).kpi_daily
+    facts.store.replace("fact_kpi_daily", after)
+    return moved_kpis(before, after)
+
+
+def batch_withdrawal(spark: SparkSession, raw_dir: str, from_date: dt.date = dt.date(2026, 6, 8),
+                     to_date: dt.date = dt.date(2026, 6, 14), suffix: str = "-2") -> DataFrame:
+    """Take faulty batches of jobs out of the stored mart and report the KPI values that this moves.
+
+    Withdrawn are jobs dated from ``from_date`` to ``to_date`` whose source_batch ends with ``suffix``.
+    Only their days are written again.  The next read of the mart that finds the feeds changed loads them anew.
+    """
+    mart = current_mart(spark, raw_dir)
+    before = mart.kpi_daily
+    days = [int(f"{from_date + dt.timedelta(days=i):%Y%m%d}") for i in range((to_date - from_date).days + 1)]
+    mart.facts.withdraw("fact_jobs", F.col("source_batch").endswith(suffix), days, f"without {suffix} {days}")
+    after = StoredMart(mart.facts, raw_dir, mart.context).kpi_daily
+    mart.facts.store.replace("fact_kpi_daily", after)
+    return moved_kpis(before, after)
 
 
 # exports ---------------------------------------------------------------------------------------
@@ -277,7 +291,7 @@ def mart_catch_up(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2
 def mart_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Header CSV folder per clean table and the KPI table; counts are read back from the files."""
     store = TableStore.for_input(spark, raw_dir)
-    mart = OpsMart(spark, raw_dir)
+    mart = current_mart(spark, raw_dir)
     run_id = new_run_id()
     root = store.export_path(run_id)
     tables = {**mart.clean_tables(), "fact_kpi_daily": mart.kpi_daily}
@@ -323,7 +337,7 @@ def rule_registry(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def alert_rule_review(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register rules month by month, as they arrive, and list the stored ones with their matches."""
-    store, mart = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir)
+    store, mart = TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir)
     arrivals = mart.raw("automations").withColumn("_month", F.trunc(utc_date(F.col("created_at")), "month"))
     registry = register_rules(store, mart.raw("automations").limit(0))
     for (month,) in arrivals.select("_month").distinct().orderBy("_month").collect():
@@ -359,7 +373,7 @@ def deliver(store: TableStore, outbox: DataFrame, run_id: str,
 
 def webhook_dispatch(spark: SparkSession, raw_dir: str,
                      transport: rules.Transport = rules.http_transport) -> DataFrame:
-    store, mart, run_id = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id()
+    store, mart, run_id = TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir), new_run_id()
     outbox = build_outbox(store, mart, mart.rule_matches, mart.anomalies, run_id)
     return deliver(store, outbox, run_id, transport)
 
@@ -385,7 +399,7 @@ def anomaly_run(spark: SparkSession, raw_dir: str, threshold: float = 3.0, windo
     if min_history > window_days:
         raise ValueError("min_history cannot exceed window_days")
     threshold = round(threshold, 4)
-    store, mart, run_id = TableStore.for_input(spark, raw_dir), OpsMart(spark, raw_dir), new_run_id()
+    store, mart, run_id = TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir), new_run_id()
     fresh = mart.detect(threshold, window_days, min_history, kpi_names)
     stored = replace_anomalies(store, fresh, kpi_names, run_id)
     detected = stored.where(F.col("kpi_name").isin(kpi_names)) if kpi_names is not None else stored

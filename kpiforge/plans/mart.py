@@ -10,6 +10,7 @@ are defined once, so Spark reuses their exchanges inside a query.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,10 @@ class OpsMart:
         self.registry = registry
         self._overrides = overrides or {}
 
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store a small result that several outputs read."""
+        return materialize(build(), name)
+
     def raw(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
@@ -66,7 +71,7 @@ class OpsMart:
         dim_date = clean.build_dim_date(self.raw("fact_jobs"), self.raw("fact_comms"),
                                         self.raw("fact_incidents"), self.raw("fact_automation_events"))
         job_keys = self.rows_for_distinct("fact_jobs").select("date_key")
-        return materialize(clean.calendar_with_job_flag(dim_date, job_keys), "calendar")
+        return self.keep("calendar", lambda: clean.calendar_with_job_flag(dim_date, job_keys))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -85,7 +90,7 @@ class OpsMart:
         Spark cannot reuse one fact's de-duplication across branches that
         prune different columns, so the counters are stored once.
         """
-        return materialize(daily.fact_days(self.jobs, self.comms, self.incidents, self.events), "fact_days")
+        return self.keep("fact_days", lambda: daily.fact_days(self.jobs, self.comms, self.incidents, self.events))
 
     @cached_property
     def jobs_by_day(self) -> DataFrame:
@@ -201,7 +206,7 @@ class OpsMart:
     @cached_property
     def kpi_daily(self) -> DataFrame:
         """The governed long KPI table (materialized: KPIs x days rows)."""
-        return materialize(kpis.kpi_long(self.kpi_wide, self.definitions), "kpi_daily")
+        return self.keep("kpi_daily", lambda: kpis.kpi_long(self.kpi_wide, self.definitions))
 
     # anomalies -----------------------------------------------------------------------------
     def scored(self, window_days: int = 14, min_history: int = 14) -> DataFrame:
@@ -215,7 +220,7 @@ class OpsMart:
     @cached_property
     def anomalies(self) -> DataFrame:
         """Anomalies at the default settings (materialized: at most one row per KPI and day)."""
-        return materialize(self.detect(), "anomalies")
+        return self.keep("anomalies", lambda: self.detect())
 
     # star and segment statistics -------------------------------------------------------------
     def _dims(self):
@@ -254,7 +259,7 @@ class OpsMart:
         """Both rate KPIs' per-day segment counts (materialized: days x segments rows)."""
         sla = self.sla_segment_stats.withColumn("kpi_name", F.lit(drivers.SLA_KPI))
         exc = self.exception_segment_stats.withColumn("kpi_name", F.lit(drivers.EXCEPTION_KPI))
-        return materialize(sla.unionByName(exc), "segment_stats")
+        return self.keep("segment_stats", lambda: sla.unionByName(exc))
 
     @cached_property
     def segment_vs_baseline(self) -> DataFrame:
@@ -266,7 +271,7 @@ class OpsMart:
 
     @cached_property
     def driver_contributions(self) -> DataFrame:
-        return materialize(drivers.driver_contributions(self.segment_vs_baseline), "contributions")
+        return self.keep("contributions", lambda: drivers.driver_contributions(self.segment_vs_baseline))
 
     @cached_property
     def driver_evidence(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiforge.operators import access, kpis
 from kpiforge.plans.mart import OpsMart
+from kpiforge.plans.stored import current_mart
 from kpiforge.sources.store import TableStore
 
 
@@ -30,5 +31,5 @@ def metrics_by_role(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def definition_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily KPI statuses that the batch of definition changes would alter, before it goes live."""
-    m = OpsMart(spark, raw_dir)
+    m = current_mart(spark, raw_dir)
     return kpis.definition_impact(m.kpi_daily, m.definitions, changed_definitions(m))

@@ -103,3 +103,13 @@ def read_as_found(spark: SparkSession, raw_dir: str, name: str) -> DataFrame | N
         return spark.read.parquet(table_path(raw_dir, name))
     except Exception:  # an absent or unreadable feed is reported, not raised
         return None
+
+
+def feed_states(spark: SparkSession, raw_dir: str, names: tuple[str, ...], fmt: str = "parquet") -> dict[str, str]:
+    """A digest of each feed's files, their sizes and times, to tell whether the feed changed; reads no file."""
+    paths = [table_path(raw_dir, name, fmt) for name in names]
+    files = spark.read.format("binaryFile").load(paths).select(
+        F.regexp_extract("path", rf"/([^/]+)\.{fmt}(/[^/]*)?$", 1).alias("name"),
+        F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime")).alias("file"))
+    digests = files.groupBy("name").agg(F.sha2(F.array_join(F.array_sort(F.collect_list("file")), "\n"), 256).alias("digest"))
+    return {row["name"]: row["digest"] for row in digests.collect()}

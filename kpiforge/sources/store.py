@@ -75,6 +75,13 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def one_row(spark: SparkSession, schema: str, *values) -> DataFrame:
+    """A single row without a Python worker, which ``createDataFrame`` would start."""
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(1, numPartitions=1).select(
+        *(F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(fields, values)))
+
+
 class TableStore:
     """Versioned tables and append-only logs under one root folder."""
 
@@ -96,14 +103,11 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
         """Write ``df`` as the new whole version of ``name``; returns its path."""
         run_id = run_id or new_run_id()
-        path = f"{self.root}/tables/{name}/v-{run_id}"
-        # The version folder belongs to this run alone; overwriting only
-        # replaces what an earlier attempt of the same run left behind.
-        df.write.mode("overwrite").parquet(path)
-        commit = self.spark.createDataFrame(
-            [(name, path, df.schema.json(), datetime.now(timezone.utc), run_id)], COMMIT_SCHEMA)
+        path = f"{self.root}/tables/{name}/v-{new_run_id()}"
+        df.write.parquet(path)
+        commit = one_row(self.spark, COMMIT_SCHEMA, name, path, df.schema.json(), datetime.now(timezone.utc), run_id)
         # Commits are partitioned by table, so a read lists only its own table's commits.
-        commit.coalesce(1).write.mode("append").partitionBy("table_name").parquet(f"{self.root}/_commit_log")
+        commit.write.mode("append").partitionBy("table_name").parquet(f"{self.root}/_commit_log")
         return path
 
     def current_path(self, name: str) -> tuple[str, StructType] | None:
@@ -125,6 +129,24 @@ class TableStore:
         path, schema = found
         return self.spark.read.schema(schema).parquet(path)
 
+    def keep(self, name: str, key: str, df: DataFrame) -> DataFrame:
+        """Store a small result under ``key``, such as the version of the data it was made from."""
+        path = f"{self.root}/kept/{name}/{key}/v-{new_run_id()}"
+        df.write.parquet(path)
+        one_row(self.spark, "path string, schema_json string", path, df.schema.json()).write.mode("append").parquet(
+            f"{self.root}/kept/{name}/{key}/_ready")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def kept(self, name: str, key: str) -> DataFrame | None:
+        """What was stored under ``key``, or None."""
+        try:
+            found = self.spark.read.schema("path string, schema_json string").parquet(
+                f"{self.root}/kept/{name}/{key}/_ready").first()
+        except AnalysisException:
+            return None
+        schema = StructType.fromJson(json.loads(found["schema_json"]))
+        return self.spark.read.schema(schema).parquet(found["path"])
+
     # append-only logs ------------------------------------------------------
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"
