@@ -8,6 +8,8 @@ may go on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,17 +187,21 @@ REFERENCES = [
 def foreign_key_orphans(frames: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-null child keys without a parent, with the rows holding them.
 
-    Child keys are counted per value before the anti-join, so the join sees
-    one row per distinct key instead of every fact row.
+    One pass over a fact turns all its references into rows and counts them by key, so each fact is
+    read once, and the join with the parents sees one row per distinct key.
     """
-    out = None
-    for child, ccol, parent, pcol in REFERENCES:
-        counts = (frames[child].where(F.col(ccol).isNotNull())
-                  .groupBy(F.col(ccol).alias("_k")).agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")))
-        parents = frames[parent].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        orphans = counts.join(parents, "_k", "left_anti").select(
-            F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
-            F.lit(parent).alias("parent_table"), F.col("_k").cast("string").alias("key_value"),
-            "orphan_rows")
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+    counts, parents = [], []
+    for child in dict.fromkeys(reference[0] for reference in REFERENCES):
+        keys = F.array(*[F.struct(F.lit(ccol).alias("child_column"), F.lit(parent).alias("parent_table"),
+                                  F.col(ccol).cast("string").alias("key_value"))
+                         for table, ccol, parent, _ in REFERENCES if table == child])
+        counts.append(frames[child].select(F.explode(keys).alias("_r")).select(
+            F.lit(child).alias("child_table"), "_r.*"))
+    for parent, pcol in dict.fromkeys(reference[2:] for reference in REFERENCES):
+        parents.append(frames[parent].select(F.lit(parent).alias("parent_table"),
+                                             F.col(pcol).cast("string").alias("key_value")))
+    columns = ["child_table", "child_column", "parent_table", "key_value"]
+    counted = (reduce(DataFrame.unionByName, counts).where(F.col("key_value").isNotNull())
+               .groupBy(*columns).agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")))
+    known = reduce(DataFrame.unionByName, parents).where(F.col("key_value").isNotNull()).distinct()
+    return counted.join(known, ["parent_table", "key_value"], "left_anti").select(*columns, "orphan_rows")

@@ -16,7 +16,7 @@ import urllib.request
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -192,18 +192,26 @@ def dispatch(outbox: DataFrame, transport: Transport = http_transport) -> DataFr
     """Deliver each outbox row from the executors and record the outcome.
 
     2xx is ``success``, anything else ``failed``; the whole body is
-    recorded; a transport error gives a null code and its message.  The
-    idempotency key travels as a header, so a receiver can drop repeats that
-    a task retry may cause (delivery is at-least-once).
+    recorded; a transport error gives a null code and its message.  A task that
+    runs again may have sent its alerts before it was lost, so it sends none of them and
+    records them as ``unconfirmed``.  Each alert is posted at most once; the idempotency
+    key travels as a header, for receivers that are told to expect an alert again.
     """
     # Ship this module's functions (the transports) with the task, so delivery
     # works on executors where the package is not installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        again = task is not None and task.attemptNumber() > 0
         for pdf in batches:
             statuses, codes, bodies = [], [], []
             for url, payload, key in zip(pdf["webhook_url"], pdf["payload"], pdf["idempotency_key"]):
+                if again:
+                    statuses.append("unconfirmed")
+                    codes.append(None)
+                    bodies.append("an earlier attempt may have sent this alert")
+                    continue
                 try:
                     code, body = transport(url, payload, {"Idempotency-Key": key})
                 except Exception as err:  # a failed delivery is an outcome, not a job failure
@@ -217,5 +225,5 @@ def dispatch(outbox: DataFrame, transport: Transport = http_transport) -> DataFr
                 "payload": pdf["payload"], "status": statuses,
                 "response_code": pd.array(codes, dtype="Int32"), "response_body": bodies})
     cols = ["rule_id", "rule_name", "kpi_name", "date", "idempotency_key", "payload", "webhook_url"]
-    # Slow endpoints hold up only their own partition.
-    return outbox.select(*cols).repartition("webhook_url").mapInPandas(send, DISPATCH_SCHEMA)
+    # Without a shuffle here, only tasks are ever run again, and they know it.
+    return outbox.select(*cols).mapInPandas(send, DISPATCH_SCHEMA)

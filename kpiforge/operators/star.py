@@ -4,12 +4,12 @@ Two analyses slice a rate KPI by six dimensions: the SLA breach rate over
 communications and the exception rate over jobs.  Dimensions are small and
 reach the facts through joins that Spark broadcasts when their size is under
 the broadcast threshold; fact-to-fact joins (comms or jobs to incidents on
-``job_id``) shuffle on the job id, with null ids kept out of the shuffle.
+``job_id``) shuffle on the job id, with missing and very frequent ids spread out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_INCIDENT = "No incident"
@@ -28,27 +28,44 @@ DIMENSIONS = [
 ]
 
 
-def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` that stays balanced when a key value is hot on either side.
+#: A key with more rows than this on the right side of a join is dealt out to several tasks.
+HOT_ROWS = 200_000
+#: At most this many such keys are looked for, the most frequent ones.
+HOT_KEYS = 1000
+NULL_PARTS = 1024
 
-    Written as an inner join (adaptive execution can split a skewed key on
-    either side of an inner join, but only the left side of a left join)
-    plus the left rows whose key has no match, found by an anti-join against
-    the distinct right keys (one row per key, so a hot right key cannot pile
-    up).  Rows with a null key never match and skip both shuffles.
-    """
-    right_cols = [c for c in right.columns if c != key]
 
-    def with_null_right(df: DataFrame) -> DataFrame:
-        for c in right_cols:
-            df = df.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-        return df
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys with more than HOT_ROWS rows and the number of parts that their rows are dealt out to."""
+    counts = rows.groupBy(key).count().where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).limit(HOT_KEYS)
+    return {row[key]: -(-row["count"] // HOT_ROWS) for row in counts.collect()}
+
 
-    keyed = left.where(F.col(key).isNotNull())
-    matched = keyed.join(right.where(F.col(key).isNotNull()), key, "inner")
-    unmatched = keyed.join(right.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return (matched.unionByName(with_null_right(unmatched))
-            .unionByName(with_null_right(left.where(F.col(key).isNull()))))
+def left_join_on_key(left: DataFrame, right: DataFrame, key: str, hot: dict | None = None) -> DataFrame:
+    """Left join on ``key`` that reads each side once and stays balanced.
+
+    Rows of ``left`` without a key never match; they are spread over many tasks instead of
+    gathering in one.  ``hot`` names keys that hold many rows of ``right``, with a number of parts: these
+    rows are dealt out to the parts, and each row of ``left`` with such a key meets all of them.
+    """
+    def parts_of(side: DataFrame) -> Column:
+        known = F.create_map(*(F.lit(x).cast(kind) for pair in hot.items()
+                               for x, kind in zip(pair, (side.schema[key].dataType, "int"))))
+        return F.coalesce(F.element_at(known, F.col(key)), F.lit(1))
+
+    unmatched = F.pmod(F.xxhash64(*(c for c in left.columns)), F.lit(NULL_PARTS)).cast("int")
+    part = F.when(F.col(key).isNull(), unmatched).otherwise(0)
+    right = right.where(F.col(key).isNotNull())
+    if not hot:
+        return left.withColumn("_part", part).join(
+            right.withColumn("_part", F.lit(0)), [key, "_part"], "left").drop("_part")
+    spread = left.withColumn("_parts", parts_of(left)).withColumn("_part", F.explode(
+        F.when(F.col("_parts") > 1, F.sequence(F.lit(0), F.col("_parts") - 1)).otherwise(F.array(part))))
+    dealt = right.withColumn("_part", F.pmod(F.xxhash64(*right.columns), parts_of(right)).cast("int")).withColumn(
+        "_match", F.lit(True))
+    # A hot key has matches for certain, so a row of it without one only met an empty part.
+    return (spread.join(dealt, [key, "_part"], "left").where((F.col("_parts") == 1) | F.col("_match"))
+            .drop("_part", "_parts", "_match"))
 
 
 def _comm_dims(comms: DataFrame, dim_date: DataFrame, sites: DataFrame, customers: DataFrame,
@@ -71,7 +88,7 @@ def comms_star(comms: DataFrame, dim_date: DataFrame, sites: DataFrame, customer
     base = _comm_dims(comms, dim_date, sites, customers, categories, carriers, products)
     inc = incidents.where(F.col("job_id").isNotNull()).select(
         "job_id", "incident_id", F.col("incident_type").alias("_itype"))
-    star = left_join_on_key(base, inc, "job_id")
+    star = left_join_on_key(base, inc, "job_id", hot_keys(inc, "job_id"))
     return star.select(
         "comm_id", "incident_id", "date", "site_name", "customer_tier", "category_name",
         F.coalesce("_itype", F.lit(NO_INCIDENT)).alias("incident_type"),
@@ -130,7 +147,7 @@ def jobs_star(jobs: DataFrame, dim_date: DataFrame, sites: DataFrame, customers:
     cats = (comms.where(F.col("job_id").isNotNull())
             .join(categories, "category_id")
             .select("job_id", F.col("date_key").alias("_cdk"), "category_name").distinct())
-    with_inc = left_join_on_key(base, inc, "job_id")
+    with_inc = left_join_on_key(base, inc, "job_id", hot_keys(inc, "job_id"))
     with_cat = with_inc.join(cats, (with_inc.job_id == cats.job_id) & (with_inc.date_key == cats._cdk),
                              "left").drop(cats.job_id)
     return with_cat.select(

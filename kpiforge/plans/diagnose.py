@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators import access, anomaly, explain, rules
-from kpiforge.operators.drivers import SLA_KPI
+from kpiforge.operators.drivers import EXCEPTION_KPI, SLA_KPI
 from kpiforge.plans import jobs
 from kpiforge.plans.mart import OpsMart
 from kpiforge.plans.stored import current_mart
@@ -32,8 +34,15 @@ def list_anomalies(spark: SparkSession, raw_dir: str, status: str = "open", role
     return anomaly.list_anomalies(current_mart(spark, raw_dir).anomalies, access.ROLE_GRANTS.get(role, []), status)
 
 
-def kpi_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return current_mart(spark, raw_dir).snapshot
+def kpi_snapshot(spark: SparkSession, raw_dir: str, target: tuple[str, dt.date] | None = None) -> DataFrame:
+    """Value, trailing statistics and anomaly of every KPI and date, or of the one ``target``, which must exist."""
+    rows = current_mart(spark, raw_dir).snapshot
+    if target is None:
+        return rows
+    rows = rows.where((F.col("kpi_name") == target[0]) & (F.col("date") == F.lit(target[1])))
+    if rows.isEmpty():
+        raise LookupError(f"no value of {target[0]} on {target[1]}")
+    return rows
 
 
 def what_changed(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,16 +63,20 @@ def jobs_star(spark: SparkSession, raw_dir: str) -> DataFrame:
     return current_mart(spark, raw_dir).jobs_star
 
 
+def _segment_counts(spark: SparkSession, raw_dir: str, kpi_name: str) -> DataFrame:
+    return current_mart(spark, raw_dir).segment_stats.where(F.col("kpi_name") == kpi_name).drop("kpi_name")
+
+
 def sla_segment_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return current_mart(spark, raw_dir).sla_segment_stats
+    return _segment_counts(spark, raw_dir, SLA_KPI)
 
 
 def exception_segment_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return current_mart(spark, raw_dir).exception_segment_stats
+    return _segment_counts(spark, raw_dir, EXCEPTION_KPI)
 
 
-def segment_vs_baseline(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return current_mart(spark, raw_dir).segment_vs_baseline
+def segment_vs_baseline(spark: SparkSession, raw_dir: str, baseline_days: int = 14) -> DataFrame:
+    return current_mart(spark, raw_dir).segment_changes(baseline_days)
 
 
 def driver_contributions(spark: SparkSession, raw_dir: str) -> DataFrame:

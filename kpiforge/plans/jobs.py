@@ -347,14 +347,25 @@ def alert_rule_review(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # alert delivery --------------------------------------------------------------------------------
 
-def build_outbox(store: TableStore, mart: OpsMart, matches: DataFrame, anomalies: DataFrame,
-                 run_id: str) -> DataFrame:
-    """Write this run's new alerts (no earlier successful send) before any is sent."""
-    payloads = rules.alert_payloads(matches, anomalies, mart.rule_registry)
-    sent = (store.read_log("automation_runs", LEDGER_SCHEMA).where(F.col("status") == "success")
-            .select("rule_id", "kpi_name", "date").distinct())
-    fresh = payloads.join(sent, ["rule_id", "kpi_name", "date"], "left_anti")
-    store.append("alert_outbox", fresh.select(F.lit(run_id).alias("run_id"), "rule_id", "rule_name",
+def claimed_alerts(store: TableStore) -> DataFrame:
+    """Alerts that must not be sent again: those that a run wrote to the outbox before sending them.
+
+    Only a recorded failure frees an alert for another attempt.  A claim without a record may have been
+    sent by a run that broke off, so it counts as sent until someone records otherwise.
+    """
+    keys = ["rule_id", "kpi_name", "date"]
+    claims = store.read_log("alert_outbox", OUTBOX_SCHEMA)
+    failed = store.read_log("automation_runs", LEDGER_SCHEMA).where("status = 'failed'").select("run_id", *keys).distinct()
+    return claims.join(failed, ["run_id", *keys], "left_anti").select(*keys).distinct()
+
+
+def build_outbox(store: TableStore, matches: DataFrame, anomalies: DataFrame,
+                 registry: DataFrame, run_id: str) -> DataFrame:
+    """Claim this run's new alerts by writing them down before any is sent."""
+    payloads = rules.alert_payloads(matches, anomalies, registry)
+    fresh = payloads.join(claimed_alerts(store), ["rule_id", "kpi_name", "date"], "left_anti")
+    # One file for each endpoint, so that a slow one holds up its own alerts only.
+    store.append("alert_outbox", fresh.repartition("webhook_url").select(F.lit(run_id).alias("run_id"), "rule_id", "rule_name",
                                               "kpi_name", "date", "idempotency_key", "payload",
                                               "webhook_url"))
     return store.read_log("alert_outbox", OUTBOX_SCHEMA).where(F.col("run_id") == run_id)
@@ -374,7 +385,8 @@ def deliver(store: TableStore, outbox: DataFrame, run_id: str,
 def webhook_dispatch(spark: SparkSession, raw_dir: str,
                      transport: rules.Transport = rules.http_transport) -> DataFrame:
     store, mart, run_id = TableStore.for_input(spark, raw_dir), current_mart(spark, raw_dir), new_run_id()
-    outbox = build_outbox(store, mart, mart.rule_matches, mart.anomalies, run_id)
+    registry = register_rules(store, mart.raw("automations"))
+    outbox = build_outbox(store, mart.match_rules(registry), mart.anomalies, registry, run_id)
     return deliver(store, outbox, run_id, transport)
 
 
@@ -406,8 +418,8 @@ def anomaly_run(spark: SparkSession, raw_dir: str, threshold: float = 3.0, windo
     detected = detected.drop("created_at")
     drivers = mart.top_drivers(rules.SEGMENT_DRIVER_DEPTH).join(
         detected.select("kpi_name", "date"), ["kpi_name", "date"], "left_semi")
-    matches = rules.rule_matches(mart.rule_registry, detected, drivers)
-    outbox = build_outbox(store, mart, matches, detected, run_id)
+    registry = register_rules(store, mart.raw("automations"))
+    outbox = build_outbox(store, rules.rule_matches(registry, detected, drivers), detected, registry, run_id)
     attempts = deliver(store, outbox, run_id, transport)
     visible = detected.where(F.col("kpi_name").isin(access.ROLE_GRANTS.get(role, [])))
     return (detected.agg(F.count(F.lit(1)).alias("detected"))

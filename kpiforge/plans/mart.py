@@ -261,9 +261,9 @@ class OpsMart:
         exc = self.exception_segment_stats.withColumn("kpi_name", F.lit(drivers.EXCEPTION_KPI))
         return self.keep("segment_stats", lambda: sla.unionByName(exc))
 
-    @cached_property
-    def segment_vs_baseline(self) -> DataFrame:
-        return drivers.segment_vs_baseline(self.segment_stats, self.spine_keys)
+    def segment_changes(self, baseline_days: int = 14) -> DataFrame:
+        """Every segment's counts of a day against its mean over the days before."""
+        return drivers.segment_vs_baseline(self.segment_stats, self.spine_keys, baseline_days)
 
     @cached_property
     def spine_keys(self) -> DataFrame:
@@ -271,7 +271,7 @@ class OpsMart:
 
     @cached_property
     def driver_contributions(self) -> DataFrame:
-        return self.keep("contributions", lambda: drivers.driver_contributions(self.segment_vs_baseline))
+        return self.keep("contributions", lambda: drivers.driver_contributions(self.segment_changes()))
 
     @cached_property
     def driver_evidence(self) -> DataFrame:
