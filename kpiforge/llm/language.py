@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.textbytes import LOWER, slices
@@ -27,6 +27,8 @@ from kpiforge.llm.textbytes import LOWER, slices
 DEPTH = 4
 #: Most training texts of each language.
 MOST_EXAMPLES = 400
+#: Labelled texts of more bytes than this aren't used for training.
+MOST_BYTES = 50_000
 UNDETERMINED = "und"
 SLICE = 1 << 19
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -90,14 +92,15 @@ class Trees:
         return out
 
     def backed_off(self, path: np.ndarray, depth: int) -> np.ndarray:
-        """Leave a context that hasn't seen the byte for the next shorter one."""
-        if depth == 0:
-            return np.full((len(path), len(self.languages)), 8.0, np.float32)
+        """Leave a context that hasn't seen the byte for the next shorter one; after the empty one all bytes are alike."""
         table = self.escapes[depth]
         row, unseen = table.find(last(path >> np.uint64(8), depth))
         cost = table.costs[row]
         cost[unseen] = 0
-        return cost + self.costs(path, depth - 1)
+        return cost + self.shorter(path, depth)
+
+    def shorter(self, path: np.ndarray, depth: int) -> np.ndarray:
+        return self.costs(path, depth - 1) if depth else np.full((len(path), len(self.languages)), 8.0, np.float32)
 
 
 def grow(texts: dict[str, list[str]]) -> Trees:
@@ -115,12 +118,15 @@ def grow(texts: dict[str, list[str]]) -> Trees:
         contexts = np.unique(keys >> np.uint64(8))
         costs = np.zeros((len(keys), len(languages)), np.float32)
         leave = np.zeros((len(contexts), len(languages)), np.float32)
+        less = trees.shorter(keys, depth)
         for i, (key, count) in enumerate(counts):
             place = np.searchsorted(contexts, key >> np.uint64(8))
             total = np.bincount(place, count, len(contexts)) + np.bincount(place, minlength=len(contexts))
             kinds = np.bincount(place, minlength=len(contexts))
             known = total > 0
-            leave[known, i] = np.log2(total[known] / kinds[known])
+            # The shorter context shares out the escape's part among the bytes that this one hasn't seen.
+            seen = np.bincount(place, np.exp2(-less[np.searchsorted(keys, key), i].astype(float)), len(contexts))
+            leave[known, i] = np.log2(total[known] / kinds[known]) + np.log2(np.maximum(1 - seen[known], 1e-6))
             costs[np.searchsorted(keys, key), i] = np.log2(total[place] / count)
         trees.escapes.append(Table(contexts, leave))
         # Bytes that only other languages have seen here cost an escape and what shorter contexts say.
@@ -131,16 +137,13 @@ def grow(texts: dict[str, list[str]]) -> Trees:
 
 
 def learn(docs: DataFrame, most: int = MOST_EXAMPLES) -> Trees:
-    """Grow a tree for each value of lang, from at most ``most`` rows of each with text."""
-    known = docs.filter("lang is not null and text is not null").select("lang", "doc_id", F.xxhash64("doc_id").alias("draw"))
-    languages = [row["lang"] for row in known.select("lang").distinct().orderBy("lang").collect()]
-    texts = {}
-    for language in languages:
-        chosen = known.filter(F.col("lang") == language).orderBy("draw", "doc_id").limit(most).select(
-            F.col("doc_id").alias("chosen")).distinct()
-        rows = (docs.filter((F.col("lang") == language) & F.col("text").isNotNull())
-                .join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("text").toPandas())
-        texts[language] = sorted(rows["text"])
+    """Grow a tree for each value of lang, from at most ``most`` rows of each with a text of up to MOST_BYTES."""
+    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    known = docs.filter("lang is not null and text is not null").filter(F.octet_length("text") <= MOST_BYTES)
+    chosen = known.select("lang", "text", F.row_number().over(draw).alias("place")).filter(F.col("place") <= most)
+    texts: dict[str, list[str]] = {}
+    for row in chosen.orderBy("lang", "place").toLocalIterator():
+        texts.setdefault(row["lang"], []).append(row["text"])
     return grow(texts)
 
 

@@ -1,6 +1,6 @@
 """Packing of tokenised documents into fixed-length training sequences.
 
-Pieces are first packed best-fit.  A swap-based local search then works on
+Pieces are first packed best-fit, the longest first.  A swap-based local search then works on
 the sequences that are left underfull: it moves a piece, exchanges one for one or two
 for one, always so that the fuller of two sequences gains.  That raises the
 sum of squared fills until sequences run empty and fall away.
@@ -17,10 +17,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.llm.storage import written
+from kpiforge.llm.textbytes import slices
 
 #: Pieces that one task packs together; each such group leaves one underfull sequence at most or so.
 GROUP_PIECES = 50_000
@@ -30,14 +32,16 @@ REMEMBERED = 500_000
 ROUNDS = 50
 
 
+#: Bytes of text that are tokenised together.
+SLICE = 4 << 20
+
+
 #: Latin letters in lower case that Unicode composition leaves as they are.
 LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
-#: A single full stop or comma between a letter and a space.
-MARK = re.compile(r"(?<=[^\W\d_])([.,]) ")
 
 
 class Words:
-    """Token ids of words, as little-endian unsigned 32-bit numbers, remembered from text to text.
+    """Token ids of words, remembered from text to text.
 
     For tokenizers that lower-case, drop white space and split letters from other characters: for these, a
     word has the same ids in either case and with a space before the full stop.
@@ -49,29 +53,40 @@ class Words:
         self.whole, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        plain = list(filter(LETTERS.fullmatch, words))
-        other = list(words.difference(plain))
-        self.known.update(zip(other, (np.array(x.ids, "<u4").tobytes() for x in self.whole.encode_batch(
-            other, add_special_tokens=False))))
-        if plain:
-            coded = self.letters.encode(plain, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4").tobytes()
-            cuts = (4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(plain) + 1))).tolist()
-            self.known.update(zip(plain, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def ids(self, texts: list[str]) -> list[bytes]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str], tokenizer) -> None:
+        if words:
+            coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words)), "right")
+            self.known.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words))))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
+            self.ids = np.concatenate([self.ids, np.array(coded.ids, np.uint32)])
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each followed by ``end``, and where each text starts."""
         # The capital sigma has two lower-case forms; the tokenizer chooses.
-        lower = [text if "\u03a3" in text else text.lower() for text in texts]
-        split = [MARK.sub(r" \1 ", text.replace("\n", " ")).split(" ") for text in lower]
+        lower = pa.array([text if "\u03a3" in text else text.lower() for text in texts.to_pylist()], pa.large_string())
+        marked = pc.replace_substring_regex(pc.replace_substring(lower, "\n", " "), r"(\pL)([.,]) ", r"\1 \2 ")
+        split = pc.split_pattern(marked, " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = set().union(*split).difference(self.known)
-        if new:
-            self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.forget()
+        new = set(words).difference(self.known)
+        plain = list(filter(LETTERS.fullmatch, new))
+        self.learn(plain, self.letters)
+        self.learn(list(new.difference(plain)), self.whole)
+        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        begin, length = self.starts[place], self.starts[place + 1] - self.starts[place]
+        before = np.concatenate(([0], np.cumsum(length)))
+        ids = self.ids[np.repeat(begin - before[:-1], length) + np.arange(before[-1])]
+        first = before[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.insert(ids, first[1:], end).astype("<u4"), first + np.arange(len(first))
 
 
 @lru_cache(maxsize=1)
@@ -87,21 +102,21 @@ def tokenise(docs: DataFrame, tokenizer: str, length: int, end: int) -> DataFram
     ``Words`` describes.  Returns doc_id, piece, start, length and ids (little-endian unsigned
     32-bit).  Null and empty texts are the end token alone.
     """
-    step = 4 * length
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last = words_of(tokenizer), np.array([end], "<u4").tobytes()
+        words = words_of(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part, rows = batch.slice(first, 256), []
-                texts = words.ids([text or "" for text in part.column("text").to_pylist()])
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts):
-                    ids += last
-                    rows += [(doc_id, i, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
-                             for i, at in enumerate(range(0, len(ids), step))]
-                yield pa.record_batch([pa.array(x, kind) for x, kind in zip(
-                    zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["doc_id", "piece", "start", "length", "ids"])
+            for part, _, _ in slices(batch, "text", SLICE):
+                ids, first = words.encode(pc.fill_null(part.column("text"), ""), end)
+                pieces = -(-np.diff(first) // length)
+                row = np.repeat(np.arange(part.num_rows), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * length
+                size = np.minimum(np.diff(first)[row] - start, length)
+                cuts = np.append(first[row] + start, len(ids)).astype(np.int32) * 4
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id").take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(start), "length": pa.array(size),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -240,6 +255,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int
     return pack(written(numbers, "pieces"), length)
 
 
+def packed_tokens(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1) -> DataFrame:
+    """Like ``pack_documents``, with the token ids of each piece: all that training needs.
+
+    ``ids`` are little-endian unsigned 32-bit numbers; a sequence is its pieces' ids in order of offset.
+    """
+    pieces = written(tokenise(docs, tokenizer, length, end).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), length).join(pieces.select("key", "ids"), "key").drop("key")
+
+
 def document_sequences(spark, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences of 4,096 tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -119,7 +119,8 @@ def document_personal_data(spark, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs)
     return found.select(
-        "doc_id", *(F.size(f"spans_{kind}").cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        "doc_id", *(F.size(f"spans_{kind}").cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(BASE_KINDS).cast("binary"), 256).alias("base_sha256"), listed(PATTERNS).alias("spans"),
+        F.size("spans_iban").cast("long").alias("n_iban"),
         F.array_max(F.transform(F.concat(*(F.col(f"spans_{kind}") for kind in PATTERNS)),
                                 lambda s: s["score"])).alias("top_score"))

@@ -72,9 +72,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 17,
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 17) -> None:
-    """Write the shuffled rows as one Parquet folder for each shard, in slot order within each file."""
-    shuffled = shuffle_into_shards(docs, shards, seed)
-    (shuffled.sortWithinPartitions("shard", "slot").select("row.*", "shard", "slot")
+    """Write the shuffled rows as one Parquet folder for each shard, in slot order within each file.
+
+    The folders are called shard=0, shard=1, ...; files hold the columns of ``docs`` as the struct ``row``, and slot.
+    """
+    (shuffle_into_shards(docs, shards, seed).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
 
 

@@ -12,6 +12,7 @@ and backward messages are single log-odds, which advance over all sentences toge
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
 #: Most labelled documents of each class that training reads.
 MOST_EXAMPLES = 1500
+#: Labelled documents with more bytes of text than this aren't used for training.
+MOST_BYTES = 50_000
 #: Sentences, and the cells of tables in running text, end at these characters.
 SENTENCE_END = np.zeros(256, bool)
 SENTENCE_END[list(b"\n.!?|")] = True
@@ -143,7 +146,7 @@ def train(texts: list[str], toxic: np.ndarray) -> Chain:
     Without examples of both classes nothing is learned and every score is 0.
     """
     chain = Chain(np.zeros(BUCKETS, np.float32), -6.0, np.zeros(3), np.array([-30.0, 0, 0]))
-    if toxic.all() or not toxic.any():
+    if not len(toxic) or toxic.all() or not toxic.any():
         return chain
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
     parts = [(part, tokenise(data, offsets)) for part, data, offsets in slices(batch, "text")]
@@ -202,18 +205,25 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarr
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Chain:
-    """Learn from the labelled documents, at most ``most`` of each class.
+    """Learn from the labelled documents of at most MOST_BYTES, in one task: at most ``most`` of each class.
 
     Labels without a value or a document are left out; of differing labels for
     one document the higher one counts.
     """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic")))]
+        chain = train([text for text, _ in rows], np.array([toxic == 1 for _, toxic in rows], bool))
+        yield pa.record_batch({"chain": pa.array([pickle.dumps(vars(chain))])})
+
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     pick = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind in (0, 1)]
     chosen = pick[0].unionByName(pick[1]).withColumnRenamed("doc_id", "labelled")
     found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+             .filter(F.octet_length("text") <= MOST_BYTES)
              .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-             .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"], kind="stable"))
-    return train(found["text"].tolist(), found["toxic"].to_numpy() == 1)
+             .select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id", "text"))
+    learned = found.mapInArrow(learn, "chain binary").first()
+    return Chain(**pickle.loads(learned["chain"])) if learned else train([], np.zeros(0, bool))
 
 
 def scored(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:

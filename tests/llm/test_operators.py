@@ -333,3 +333,29 @@ def test_runs_of_words_are_equal_if_their_words_are():
     expected = [(i, j, tuple(text[j:j + 8])) for i, text in enumerate(texts) for j in range(len(text) - 7)]
     assert list(zip(row.tolist(), at.tolist())) == [(i, j) for i, j, _ in expected]
     assert len(set(found.tolist())) == len({run for *_, run in expected}) == len({*zip(found.tolist(), (r for *_, r in expected))})
+
+
+def test_byte_probabilities_add_up_in_every_context():
+    trees = language.grow({"a": ["the cat sat on the mat", "that hat"], "b": ["le chat est la", "\u00e9t\u00e9"]})
+    every = np.arange(256, dtype=np.uint64)
+    for context in (b"    ", b"the ", b" cha", b"xyzw", b"\xc3\xa9t\xc3", b"at\x00\x00"):
+        path = every | np.uint64(int.from_bytes(context, "big") << 8)
+        assert np.allclose(np.exp2(-trees.costs(path).astype(float)).sum(0), 1, atol=1e-3)
+
+
+def test_languages_of_repeated_odd_and_long_rows(spark):
+    rows = [(i, ["the house is on the hill", "la casa est\u00e1 en la colina"][i % 2] + f" {i}", ["en", "es"][i % 2], "x")
+            for i in range(40)]
+    odd = [(90, None, "en", "x"), (91, "12 34", None, "x"), (92, "the hill " * 30_000, None, "x"), (3, rows[3][1], "es", "x")]
+    docs = spark.createDataFrame(rows + odd, "doc_id int, text string, lang string, chosen string")
+    found = {row["doc_id"]: row["lang_pred"] for row in language.identify(docs, language.learn(docs)).collect()}
+    assert all(found[i] == ["en", "es"][i % 2] for i in range(40))
+    assert (found[90], found[91], found[92]) == ("und", "und", "en")
+
+
+def test_shards_are_written_with_clashing_columns(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", i % 3) for i in range(50)], "doc_id int, text string, shard int")
+    sharding.write_shards(docs, f"{tmp_path}/shards", 4)
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(map(tuple, back.select("row.*").collect())) == sorted(map(tuple, docs.collect()))
+    assert sorted(row["count"] for row in back.groupBy("shard").count().collect()) == [12, 12, 13, 13]
