@@ -15,24 +15,29 @@ from kpiforge.llm.storage import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that score as toxic; null and empty texts stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return toxicity.civil_rows(docs, toxicity.fit(docs, labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each text, upper and lower case being alike; null and empty texts are one text."""
     return exact.kept_rows(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies; texts without words have none."""
     return similarity.one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item, up to a few edits."""
     return decontamination.clean_rows(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    """Token ids of all documents with their places in training sequences; every row has at least an end token."""
+    return packing.packed_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
 STAGES = [
