@@ -359,3 +359,11 @@ def test_shards_are_written_with_clashing_columns(spark, tmp_path):
     back = spark.read.parquet(f"{tmp_path}/shards")
     assert sorted(map(tuple, back.select("row.*").collect())) == sorted(map(tuple, docs.collect()))
     assert sorted(row["count"] for row in back.groupBy("shard").count().collect()) == [12, 12, 13, 13]
+
+
+def test_text_of_an_article_stays_however_many_pages_share_it(spark):
+    shared = "this sentence stands on all three pages of the host and is part of each article"
+    html = [f"<nav>menu</nav><article><div>{shared}</div><p>story {i}</p></article>" for i in range(3)]
+    table = spark.createDataFrame([(i, "https://a.org/x", text) for i, text in enumerate(html)],
+                                  "page_id int, url string, html string")
+    assert {row["text"] for row in pages.extract_text(table).collect()} == {f"{shared}\n\nstory {i}" for i in range(3)}
