@@ -13,7 +13,7 @@ import json
 import re
 import tempfile
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = (
     "table_name string, path string, schema_json string, committed_at timestamp, run_id string")
+#: places is JSON: for each day the load that holds its rows.
+DAYS_SCHEMA = "places string, schema_json string, committed_at timestamp"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -147,6 +149,41 @@ class TableStore:
         schema = StructType.fromJson(json.loads(found["schema_json"]))
         return self.spark.read.schema(schema).parquet(found["path"])
 
+    # tables replaced day by day ----------------------------------------------
+    def _day_places(self, name: str) -> tuple[dict[str, str], StructType | None]:
+        try:
+            newest = (self.spark.read.schema(DAYS_SCHEMA).parquet(f"{self.root}/_days/{name}")
+                      .orderBy(F.col("committed_at").desc()).first())
+        except AnalysisException:
+            newest = None
+        if newest is None:
+            return {}, None
+        return json.loads(newest["places"]), StructType.fromJson(json.loads(newest["schema_json"]))
+
+    def replace_days(self, name: str, df: DataFrame) -> None:
+        """Make ``df`` all there is of the days in its ``date`` column; files of other days stay as they are.
+
+        The new days become visible together.  One writer at a time.
+        """
+        load = new_run_id()
+        path = f"{self.root}/by_day/{name}/load={load}"
+        df.write.partitionBy("date").parquet(path)
+        days = self.spark.read.schema(df.schema).parquet(path).select("date").distinct().collect()
+        places = self._day_places(name)[0] | {row["date"].isoformat(): load for row in days}
+        one_row(self.spark, DAYS_SCHEMA, json.dumps(places), df.schema.json(), datetime.now(timezone.utc)).write.mode(
+            "append").parquet(f"{self.root}/_days/{name}")
+
+    def read_days(self, name: str, days: list[date] | None = None) -> DataFrame | None:
+        """Rows of the given days, or of all; only their files are opened.  None if there are none."""
+        places, schema = self._day_places(name)
+        wanted = places.keys() if days is None else places.keys() & {day.isoformat() for day in days}
+        folder = f"{self.root}/by_day/{name}"
+        if not wanted:
+            return None
+        return (self.spark.read.schema(schema).option("basePath", folder)
+                .parquet(*(f"{folder}/load={places[day]}/date={day}" for day in sorted(wanted)))
+                .select(*schema.names))
+
     # append-only logs ------------------------------------------------------
     def log_path(self, name: str) -> str:
         return f"{self.root}/logs/{name}"

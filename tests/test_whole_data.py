@@ -40,7 +40,7 @@ def test_replayed_batch_gives_the_same_live_counts(spark, sf0001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="kpiforge-replay-"))
     before = sorted(map(str, usage.run_live_usage(spark, sf0001, store).collect()))
     # As if the job had stopped after the table was written and before the stream noted it.
-    commits = Path(store.root, "checkpoints/live_usage_by_day/commits")
+    commits = Path(store.root, "checkpoints/live_usage/commits")
     last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
