@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.scalars import utc_date
+from kpiforge.functions.scalars import key_to_date, utc_date
+from kpiforge.operators.kpis import HOURLY_RATE_GBP
 
 USAGE_COLUMNS = ["request_id", "requested_at", "endpoint", "method", "role", "status_code"]
 
@@ -97,3 +98,50 @@ def explanation_review(audit: DataFrame, judged: DataFrame) -> DataFrame:
     return (audit.select("audit_id", "kpi_name").join(per_entry, "audit_id", "left").groupBy("kpi_name")
             .agg(F.count(F.lit(1)).alias("explanations"), F.count("_n").alias("rated"), ratings.alias("ratings"),
                  (F.sum("_sum") / F.sum("_n")).alias("average_rating")))
+
+
+def anomaly_follow_up(anomalies: DataFrame, matches: DataFrame, audit: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per anomaly: alert rules that match it, explanations given since its day, and their accepted ratings.
+
+    Each of the three is counted on its own before it meets the anomalies, so none multiplies another.
+    """
+    keys = ["kpi_name", "date"]
+    matched = matches.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rules"))
+    rated = (judged.where("accepted").groupBy("audit_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")))
+    explained = (audit.where(utc_date(F.col("explained_at")) >= F.col("date")).join(rated, "audit_id", "left")
+                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("_explained"), F.min("explained_at").alias("first_explained_at"),
+                                     F.sum("_n").alias("_ratings"), F.sum("_sum").alias("_rating_sum")))
+    return (anomalies.join(matched, keys, "left").join(explained, keys, "left").select(
+        *keys, "score", F.coalesce("_rules", F.lit(0)).cast("bigint").alias("matching_rules"),
+        F.coalesce("_explained", F.lit(0)).cast("bigint").alias("explanations"), "first_explained_at",
+        F.date_diff(utc_date(F.col("first_explained_at")), "date").alias("days_to_explain"),
+        F.coalesce("_ratings", F.lit(0)).cast("bigint").alias("ratings"),
+        (F.col("_rating_sum") / F.col("_ratings")).alias("average_rating")))
+
+
+def monthly_review(kpi_daily: DataFrame, anomalies: DataFrame, fact_days: DataFrame, log: DataFrame,
+                   audit: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per month with KPI values: how good they were, how much the analytics were used, what automation saved.
+
+    Savings, effort and usage count every day of the month, also those without jobs.
+    """
+    def monthly(rows: DataFrame, day: Column, *sums: Column) -> DataFrame:
+        return rows.groupBy(F.trunc(day, "month").alias("month")).agg(*sums)
+
+    count = F.count(F.lit(1))
+    good = F.avg(F.when(F.col("status") == "good", 100.0).otherwise(0.0))
+    review = monthly(kpi_daily, F.col("date"), good.alias("good_pct"),
+                     F.avg(F.when(F.col("kpi_name") == "data_quality_score", F.col("value"))).alias("quality_score"))
+    for part in (
+            monthly(anomalies, F.col("date"), count.alias("anomalies")),
+            monthly(log, utc_date(F.col("requested_at")), count.alias("requests")),
+            monthly(audit, utc_date(F.col("explained_at")), count.alias("explanations")),
+            monthly(judged.where("accepted"), utc_date(F.col("created_at")), F.avg("rating").alias("average_rating")),
+            monthly(fact_days, key_to_date(F.col("date_key")), F.sum("gbp_saved").alias("saved_gbp"),
+                    (F.sum(F.col("comm_minutes") + F.col("minutes_lost")) / 60 * HOURLY_RATE_GBP).alias("leakage_gbp"))):
+        review = review.join(part, "month", "left")
+    return review.select("month", "good_pct", "quality_score",
+                         *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+                           for name in ("anomalies", "requests", "explanations")),
+                         "average_rating", "saved_gbp", "leakage_gbp")

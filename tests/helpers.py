@@ -21,7 +21,7 @@ def duckdb_result(raw_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -35,7 +35,7 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm_value(v.tolist())
-    if v is pd.NA or v is pd.NaT:
+    if v is pd.NA:
         return None
     return v
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from kpiforge.plans import diagnose, governance, measure, prepare, sql
+from kpiforge.plans import diagnose, governance, measure, operations, prepare, sql
 from tests.helpers import assert_same_rows, duckdb_result
 
-PLAN_MODULES = [prepare, measure, diagnose, governance]
+PLAN_MODULES = [prepare, measure, diagnose, governance, operations]
 
 # Outputs rounded to four places from medians of two values: the two engines
 # may round the same binary value differently in the last place.
