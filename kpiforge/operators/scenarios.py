@@ -77,12 +77,9 @@ def inject_scenarios(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: D
     that day; ``missing_delivery`` drops the delivered date of a ``share`` of
     a site's delivered jobs that day and re-sends some as flagged copies.
     A scenario may span several rows (one per product or carrier it hits);
-    its registry row appears once.  Scenario rows are few and are broadcast
-    to the facts they perturb.
+    its registry row appears once.
     """
-    spec = F.broadcast(scenarios)
-
-    slow = spec.where(F.col("kind") == "slow_responses").select(
+    slow = scenarios.where(F.col("kind") == "slow_responses").select(
         F.col("scenario_tag").alias("_tag"), _key(F.col("scenario_date")).alias("date_key"),
         "carrier_id", F.col("magnitude").alias("_add"), F.col("share").alias("_share"))
     c = raw_comms.join(slow, ["date_key", "carrier_id"], "left")
@@ -95,7 +92,7 @@ def inject_scenarios(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: D
                      & (new_resp > BREACH_AFTER_MINUTES), F.lit(1)).otherwise(F.col(n)).cast("bigint")
          if n == "breached_bool" else F.col(n)).alias(n) for n in raw_comms.columns])
 
-    burst = spec.where(F.col("kind") == "incident_burst").select(
+    burst = scenarios.where(F.col("kind") == "incident_burst").select(
         F.col("scenario_tag").alias("_tag"), _key(F.col("scenario_date")).alias("date_key"),
         "product_id", F.col("magnitude").cast("int").alias("_n"), F.col("description").alias("_type"))
     burst_jobs = raw_jobs.join(burst, ["date_key", "product_id"])
@@ -107,7 +104,7 @@ def inject_scenarios(raw_jobs: DataFrame, raw_comms: DataFrame, raw_incidents: D
                      F.lit(90).cast("bigint").alias("minutes_lost"), "product_id"))
     incidents = raw_incidents.unionByName(extra.select(*raw_incidents.columns))
 
-    miss = spec.where(F.col("kind") == "missing_delivery").select(
+    miss = scenarios.where(F.col("kind") == "missing_delivery").select(
         F.col("scenario_tag").alias("_tag"), _key(F.col("scenario_date")).alias("date_key"),
         "site_id", F.col("share").alias("_share"))
     j = raw_jobs.join(miss, ["date_key", "site_id"], "left")
