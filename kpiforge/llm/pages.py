@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.frequency import count_items
+from kpiforge.llm.frequency import count_items, map_of, on_map
 from kpiforge.llm.storage import written
 from kpiforge.llm.textbytes import Hasher, mix, slices, words as words_of
 
@@ -153,13 +153,29 @@ def runs(data: np.ndarray, offsets: np.ndarray, shared: int) -> tuple[np.ndarray
 
 
 def shared_runs(found: DataFrame, shared: int) -> DataFrame:
-    """For each page, by its hash, the first words of all runs that distinct pages of its host share."""
-    # Only pages with text in question matter, but what surrounds that text can tell it as well.
-    asked = found.filter(F.array_contains("kinds", LOOSE)).select("host", "page", "source", F.array_join(
+    """For each page with text in question, by its hash, the first words of all runs that distinct pages of its host share.
+
+    Every page can tell boilerplate, also one that holds the same words in a menu or footer and has no text in question.
+    """
+    outside = found.select("host", "page", "source", F.array_contains("kinds", LOOSE).cast("int").alias("asks"), F.array_join(
         F.filter("texts", lambda _, i: F.get("kinds", i) != ARTICLE), " ").alias("text"))
-    total = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    seen = count_items(asked, lambda data, offsets: runs(data, offsets, shared)[0], total // 6)
-    held = found.sparkSession.sparkContext.broadcast(seen)
+    asking = outside.filter("asks = 1")
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch, "text"):
+                yield pa.record_batch({"run": runs(data, offsets, shared)[0].view(np.int64)})
+
+    # Runs that no page asks about are left out before anything is counted or sent.
+    context = found.sparkSession.sparkContext
+    wanted = context.broadcast(map_of(asking.select("text").mapInArrow(hashes, "run bigint"), "run"))
+
+    def asked_about(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        run = runs(data, offsets, shared)[0]
+        return run[on_map(wanted.value, run.view(np.int64))]
+
+    total = asking.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    held = context.broadcast(count_items(outside, asked_about, total // 6))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,12 +184,13 @@ def shared_runs(found: DataFrame, shared: int) -> DataFrame:
                 take = np.flatnonzero(held.value.frequency(run))
                 column = lambda name: part.column(name).to_numpy()[row[take]]
                 yield pa.record_batch({"run": mix(run[take] ^ column("host").view(np.uint64)).view(np.int64),
-                                       "page": column("page"), "source": column("source"), "at": at[take].astype(np.int32)})
+                                       "page": column("page"), "source": column("source"), "asks": column("asks"),
+                                       "at": at[take].astype(np.int32)})
 
-    places = asked.mapInArrow(find, "run bigint, page bigint, source bigint, at int")
+    places = outside.mapInArrow(find, "run bigint, page bigint, source bigint, asks int, at int")
     repeated = written(places.groupBy("run").agg(F.min("source").alias("least"), F.max("source").alias("most"))
                        .filter("least != most").select("run"), "shared-runs")
-    return places.join(repeated, "run").groupBy("page").agg(F.collect_set("at").alias("starts"))
+    return places.filter("asks = 1").join(repeated, "run").groupBy("page").agg(F.collect_set("at").alias("starts"))
 
 
 def main_text(page: list[tuple[str, int]], starts: list[int], shared: int) -> str:

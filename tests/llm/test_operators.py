@@ -325,6 +325,16 @@ def test_notices_are_found_on_hosts_of_any_size(spark):
     assert {r.page_id: r.text for r in found} == {i: f"{i} is a story" for i in range(5000)}
 
 
+def test_menus_of_other_pages_tell_boilerplate(spark):
+    links = "home news sport weather travel money jobs letters"
+    # Only the first page has text outside articles and menus.
+    html = [f"<div>{links}</div><p>the story</p>"] + [
+        f"<nav>{links}</nav><article><p>story {i}</p></article>" for i in range(2)]
+    found = pages.extract_text(spark.createDataFrame(
+        [(i, "http://a.example/", text) for i, text in enumerate(html)], "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {0: "the story", 1: "story 0", 2: "story 1"}
+
+
 def test_runs_of_words_are_equal_if_their_words_are():
     tokens = np.random.default_rng(1).integers(0, 3, 200).astype(str).tolist()
     texts = [tokens[:90], tokens[90:95], [], tokens[95:]]
