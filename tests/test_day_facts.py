@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from kpiforge.plans import jobs
+from kpiforge.operators import clean
+from kpiforge.plans import day_facts, jobs
 from kpiforge.plans.day_facts import DayFacts
 from kpiforge.plans.mart import OpsMart
 from kpiforge.plans.stored import StoredMart, current_mart
@@ -41,6 +42,16 @@ def test_stored_results_equal_those_of_the_raw_feeds(spark, sf001):
     assert current_mart(spark, sf001).facts.version == stored.facts.version
 
 
+def test_a_whole_load_sends_each_row_once_and_gathers_none_before(spark, feeds, monkeypatch):
+    monkeypatch.setattr(day_facts, "PART_ROWS", 1)
+    parts = day_facts.day_parts(feeds["fact_jobs"])
+    assert parts == {KEYS[0]: 2}
+    rows = clean.rows_to_store(feeds["fact_jobs"], "fact_jobs", parts)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert_same_rows(rows.toPandas(), clean.rows_to_store(feeds["fact_jobs"], "fact_jobs").toPandas())
+
+
 def test_a_question_about_one_day_reads_its_files_only(spark, feeds, tmp_path):
     facts = DayFacts(TableStore(spark, str(tmp_path)))
     facts.load(facts_of(feeds), "a")
