@@ -23,6 +23,22 @@ def test_hot_and_missing_keys_join_like_any_other(spark, monkeypatch):
         assert sorted(map(str, got)) == want
 
 
+def test_segments_count_each_id_once_without_copies_of_the_rows_per_dimension(spark):
+    columns = [column for _, column in star.DIMENSIONS]
+    rows = spark.createDataFrame(
+        [("J1", "I1", 1, "North", "Gold", "Delay", "Damage", "Fastline", "Glazing"),
+         ("J1", "I2", 1, "North", "Gold", "Delay", "Loss", "Fastline", "Glazing"),
+         ("J1", "I2", 1, "South", "Gold", "Delay", "Loss", "Fastline", "Glazing"),
+         ("J2", None, 1, "North", "Gold", "Delay", "No incident", "Fastline", None)],
+        f"job_id string, incident_id string, date int, {', '.join(f'{column} string' for column in columns)}")
+    found = star.exception_segment_stats(rows)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.dimension, r.segment): (r.numerator, r.denominator) for r in found.collect()} == {
+        ("site", "North"): (2, 2), ("site", "South"): (1, 1), ("customer_tier", "Gold"): (2, 2), ("category", "Delay"): (2, 2),
+        ("incident_type", "Damage"): (1, 1), ("incident_type", "Loss"): (1, 1), ("incident_type", "No incident"): (0, 1),
+        ("carrier", "Fastline"): (2, 2), ("product_family", "Glazing"): (2, 1), ("product_family", None): (0, 1)}
+
+
 def test_alerts_of_a_broken_run_are_not_sent_again(spark, sf0001, tmp_path):
     folder = str(tmp_path)
     claims = lambda: spark.read.parquet(f"{store.root}/logs/alert_outbox").count()
