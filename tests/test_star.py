@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from kpiforge.operators import star
 from kpiforge.plans import diagnose, jobs
+from kpiforge.plans.mart import OpsMart
 from kpiforge.sources.store import TableStore
 
 
@@ -39,6 +41,20 @@ def test_segments_count_each_id_once_without_copies_of_the_rows_per_dimension(sp
         ("carrier", "Fastline"): (2, 2), ("product_family", "Glazing"): (2, 1), ("product_family", None): (0, 1)}
 
 
+def test_jobs_are_not_sent_again_to_count_their_segments(spark, sf0001):
+    mart = OpsMart(spark, sf0001)
+    rows = star.jobs_star(mart.raw("fact_jobs"), mart.dim_date, *(mart.dim(f"dim_{name}") for name in (
+        "site", "customer", "carrier", "product", "category")), mart.raw("fact_comms"), mart.raw("fact_incidents"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = star.exception_segment_stats(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"Exchange hashpartitioning\(job_id#\d+, date#", plan)
+    assert not re.search(r"Exchange hashpartitioning\(date#\d+, job_id#", plan)
+
+
 def test_alerts_of_a_broken_run_are_not_sent_again(spark, sf0001, tmp_path):
     folder = str(tmp_path)
     claims = lambda: spark.read.parquet(f"{store.root}/logs/alert_outbox").count()
