@@ -7,6 +7,7 @@ with other dates no longer grows with the number of jobs or communications.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def _recorded_as(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(_NONE))
 
 
-def link_comms(comms: DataFrame, jobs: DataFrame) -> DataFrame:
+def link_comms(comms: DataFrame, jobs: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Every communication with ``outcome`` and ``linked_job_id``; both are null where its own job is known.
 
     A communication concerns the latest job booked up to its date for the same customer and depot; carrier and
@@ -72,45 +73,49 @@ def link_comms(comms: DataFrame, jobs: DataFrame) -> DataFrame:
 
     Jobs are reduced to the least and greatest id per customer, depot, carrier, product and day, and
     communications to their distinct days, before they meet.  A busy customer thus costs as many rows
-    as it has days, not its jobs times its communications.
+    as it has days, not its jobs times its communications.  ``keep`` may store the communications once their own
+    jobs are looked up: they are read three times from there on, and only those without a job are sent again.
     """
     own = jobs.select("job_id").distinct().withColumn("_known", F.lit(True))
-    judged = left_join_on_key(comms, own, "job_id")
+    judged = keep(left_join_on_key(comms, own, "job_id"))
     place = ["customer_id", "site_id"]
     named = ["carrier_id", "product_id"]
+    looked_up = [*place, *named, "date_key"]
+    lost = judged.where(F.col("_known").isNull())
+    booked = jobs.where(~_is_flagged_copy() & F.col("customer_id").isNotNull() & F.col("site_id").isNotNull())
+    booked = booked.groupBy(*looked_up).agg(F.min("job_id").alias("_least"), F.max("job_id").alias("_most"))
+    asked = lost.where(F.col("customer_id").isNotNull() & F.col("site_id").isNotNull()).select(*looked_up).distinct()
+    # All that follows happens within a customer and depot, so both sides are dealt by these once.
+    dealt = booked.withColumn("_asks", F.lit(False)).unionByName(
+        asked.withColumn("_asks", F.lit(True)), allowMissingColumns=True).repartition(*place)
+    dealt = dealt.withColumn("_asked", F.max("_asks").over(Window.partitionBy(*place))).where("_asked")
     # A communication that names a carrier looks among jobs with this carrier and with none; one without
     # a carrier looks among all jobs.  The same holds for products.
-    booked = jobs.where(~_is_flagged_copy() & F.col("customer_id").isNotNull() & F.col("site_id").isNotNull())
-    booked = booked.groupBy(*place, *named, "date_key").agg(F.min("job_id").alias("_least"), F.max("job_id").alias("_most"))
-    asked = (judged.where(F.col("_known").isNull() & F.col("customer_id").isNotNull() & F.col("site_id").isNotNull())
-             .select(*place, *named, "date_key").distinct())
-    offers, wants = booked, asked
     for column in named:
-        offers = offers.withColumn(f"_{column}", F.explode(F.array(_recorded_as(column), F.lit(_ANY))))
-        wants = wants.withColumn(f"_{column}", F.explode(F.when(F.col(column).isNull(), F.array(F.lit(_ANY))).otherwise(
-            F.array(_recorded_as(column), F.lit(_NONE)))))
-    keys = [*place, *(f"_{column}" for column in named)]
-    offers = offers.groupBy(*keys, "date_key").agg(F.min("_least").alias("_least"), F.max("_most").alias("_most"))
-    latest = F.last(F.when(F.col("_least").isNotNull(), F.struct("date_key", "_least", "_most")), ignorenulls=True).over(
-        Window.partitionBy(*keys).orderBy("date_key").rangeBetween(Window.unboundedPreceding, 0))
-    # A day's last row may be the communication's or the job's; the range takes in all rows of the day.
-    found = (wants.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
-             .withColumn("_job", latest).where("_asks")
-             .groupBy(*place, *named, "date_key").agg(F.max("_job.date_key").alias("_day"), F.collect_list("_job").alias("_jobs")))
+        wants = F.when(F.col(column).isNull(), F.array(F.lit(_ANY))).otherwise(F.array(_recorded_as(column), F.lit(_NONE)))
+        offers = F.array(_recorded_as(column), F.lit(_ANY))
+        dealt = dealt.withColumn(f"_{column}", F.explode(F.when(F.col("_asks"), wants).otherwise(offers)))
+    # The range takes in all rows of a day: the jobs that share its latest date are compared by their ids.
+    until = Window.partitionBy(*place, *(f"_{column}" for column in named)).orderBy("date_key").rangeBetween(
+        Window.unboundedPreceding, 0)
+    on_day = Window.partitionBy(*place, *(f"_{column}" for column in named), "date_key")
+    dealt = dealt.withColumn("_day_least", F.min("_least").over(on_day)).withColumn("_day_most", F.max("_most").over(on_day))
+    latest = F.last(F.when(~F.col("_asks"), F.struct("date_key", "_day_least", "_day_most")), ignorenulls=True).over(until)
+    found = (dealt.withColumn("_job", latest).where("_asks")
+             .groupBy(*looked_up).agg(F.max("_job.date_key").alias("_day"), F.collect_list("_job").alias("_jobs")))
     at_latest = F.filter("_jobs", lambda job: job["date_key"] == F.col("_day"))
-    found = found.select(*place, *named, "date_key",
-                         F.array_min(F.transform(at_latest, lambda job: job["_least"])).alias("_least"),
-                         F.array_max(F.transform(at_latest, lambda job: job["_most"])).alias("_most"))
-    looked_up = [*place, *named, "date_key"]
-    key = F.when(F.col("_known").isNull() & F.col("customer_id").isNotNull() & F.col("site_id").isNotNull(),
-                 F.to_json(F.struct(*looked_up)))
-    answered = left_join_on_key(judged.withColumn("_key", key),
-                                found.select(F.to_json(F.struct(*looked_up)).alias("_key"), "_least", "_most"), "_key")
-    outcome = (F.when(F.col("_known"), None).when(F.col("_least").isNull(), "none")
+    found = found.select(F.to_json(F.struct(*looked_up)).alias("_key"),
+                         F.array_min(F.transform(at_latest, lambda job: job["_day_least"])).alias("_least"),
+                         F.array_max(F.transform(at_latest, lambda job: job["_day_most"])).alias("_most"))
+    key = F.when(F.col("customer_id").isNotNull() & F.col("site_id").isNotNull(), F.to_json(F.struct(*looked_up)))
+    answered = left_join_on_key(lost.withColumn("_key", key), found, "_key")
+    outcome = (F.when(F.col("_least").isNull(), "none")
                .when(F.col("_least") == F.col("_most"), "linked").otherwise("ambiguous"))
-    return (answered.withColumn("outcome", outcome)
-            .withColumn("linked_job_id", F.when(F.col("outcome") == "linked", F.col("_least")))
-            .select(*comms.columns, "outcome", "linked_job_id"))
+    answered = (answered.withColumn("outcome", outcome)
+                .withColumn("linked_job_id", F.when(F.col("outcome") == "linked", F.col("_least"))))
+    nothing = F.lit(None).cast("string")
+    return judged.where("_known").select(*comms.columns, nothing.alias("outcome"), nothing.alias("linked_job_id")).unionByName(
+        answered.select(*comms.columns, "outcome", "linked_job_id"))
 
 
 # staffing --------------------------------------------------------------------------------------

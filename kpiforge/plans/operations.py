@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import governance, operations
 from kpiforge.plans.stored import current_mart
+from kpiforge.sources.store import materialize
 
 
 def delivery_backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def delivery_backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
 def comm_job_linking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store all communications with recovered job ids filled in; return those that had no valid one."""
     mart = current_mart(spark, raw_dir)
-    linked = operations.link_comms(mart.comms, mart.jobs).withColumnRenamed("job_id", "given_job_id")
+    linked = operations.link_comms(mart.comms, mart.jobs, lambda rows: materialize(rows, "judged_comms"))
+    linked = linked.withColumnRenamed("job_id", "given_job_id")
     store = mart.facts.store
     store.replace("comms_with_jobs", linked.withColumn("job_id", F.coalesce("linked_job_id", "given_job_id")))
     return (store.read("comms_with_jobs").where(F.col("outcome").isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -66,6 +67,14 @@ def test_comms_find_the_latest_fitting_job(spark):
         "twice": [("linked", "J1")] * 2}
 
 
+def test_jobs_and_lost_comms_are_dealt_once_to_be_matched(spark):
+    feeds = frames(spark, fact_jobs=[job("J1", DAY)], fact_comms=[comm("C1", DAY)])
+    linked = operations.link_comms(clean.clean_comms(feeds["fact_comms"]), clean.clean_jobs(feeds["fact_jobs"]))
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    # No job is copied for each way to name its carrier and product before it is sent.
+    assert not re.search(r"Exchange hashpartitioning\([^)]*_carrier_id", plan)
+
+
 def test_linked_comms_are_stored_whole(spark, sf0001):
     orphans = plans.comm_job_linking(spark, sf0001)
     mart = current_mart(spark, sf0001)
