@@ -52,6 +52,18 @@ def test_a_whole_load_sends_each_row_once_and_gathers_none_before(spark, feeds,
     assert_same_rows(rows.toPandas(), clean.rows_to_store(feeds["fact_jobs"], "fact_jobs").toPandas())
 
 
+def test_a_what_if_rewrites_its_days_only_and_is_seen_by_no_other_reader(spark, feeds, tmp_path):
+    facts = DayFacts(TableStore(spark, str(tmp_path)))
+    facts.load(facts_of(feeds), "a")
+    changed = feeds["fact_jobs"].withColumn("job_id", F.concat("job_id", F.lit("-changed")))
+    trial = facts.what_if({"fact_jobs": changed}, [KEYS[1]])
+    assert {row["job_id"] for row in trial.rows("fact_jobs").collect()} == {"J0", "J1-changed", "J2"}
+    assert trial.summary("fact_days").count() == 3 and trial.rows("fact_comms").count() == 3
+    assert [place for place, load in trial.places.items() if load == trial.version] == [("fact_jobs", KEYS[1])]
+    for reader in (facts, DayFacts(TableStore(spark, str(tmp_path)))):
+        assert reader.source == "a" and {row["job_id"] for row in reader.rows("fact_jobs").collect()} == {"J0", "J1", "J2"}
+
+
 def test_a_question_about_one_day_reads_its_files_only(spark, feeds, tmp_path):
     facts = DayFacts(TableStore(spark, str(tmp_path)))
     facts.load(facts_of(feeds), "a")
