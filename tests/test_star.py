@@ -41,6 +41,11 @@ def test_segments_count_each_id_once_without_copies_of_the_rows_per_dimension(sp
         ("carrier", "Fastline"): (2, 2), ("product_family", "Glazing"): (2, 1), ("product_family", None): (0, 1)}
 
 
+def test_segments_are_gathered_one_id_at_a_time(spark, sf0001):
+    plan = star.exception_segment_stats(OpsMart(spark, sf0001).jobs_star)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_set" in plan and "ObjectHashAggregate" not in plan
+
+
 def test_jobs_are_not_sent_again_to_count_their_segments(spark, sf0001):
     mart = OpsMart(spark, sf0001)
     rows = star.jobs_star(mart.raw("fact_jobs"), mart.dim_date, *(mart.dim(f"dim_{name}") for name in (
