@@ -60,6 +60,19 @@ def test_jobs_are_not_sent_again_to_count_their_segments(spark, sf0001):
     assert not re.search(r"Exchange hashpartitioning\(date#\d+, job_id#", plan)
 
 
+def test_communications_are_sent_without_their_labels(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = OpsMart(spark, sf0001).sla_segment_stats._jdf.queryExecution().explainString(formatted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sent = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(job_id", plan)
+    assert any("breached_bool" in columns for columns in sent)
+    assert not any("site_name" in columns or "customer_tier" in columns for columns in sent)
+
+
 def test_alerts_of_a_broken_run_are_not_sent_again(spark, sf0001, tmp_path):
     folder = str(tmp_path)
     claims = lambda: spark.read.parquet(f"{store.root}/logs/alert_outbox").count()
