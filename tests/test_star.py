@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -11,6 +12,7 @@ from kpiforge.operators import star
 from kpiforge.plans import diagnose, jobs
 from kpiforge.plans.mart import OpsMart
 from kpiforge.sources.store import TableStore
+from tests.builders import comm, frames, incident, job
 
 
 def test_hot_and_missing_keys_join_like_any_other(spark, monkeypatch):
@@ -41,9 +43,24 @@ def test_segments_count_each_id_once_without_copies_of_the_rows_per_dimension(sp
         ("carrier", "Fastline"): (2, 2), ("product_family", "Glazing"): (2, 1), ("product_family", None): (0, 1)}
 
 
-def test_segments_are_gathered_one_id_at_a_time(spark, sf0001):
-    plan = star.exception_segment_stats(OpsMart(spark, sf0001).jobs_star)._jdf.queryExecution().executedPlan().toString()
+def small_mart(spark):
+    day = dt.date(2026, 3, 2)
+    return OpsMart(spark, "", overrides=frames(
+        spark, fact_jobs=[job("J1", day), job("J1", day, status="Open"), job("J2", day, site=2)],
+        fact_comms=[comm("C1", day, "J1", breached=1), comm("C2", day)],
+        fact_incidents=[incident("I1", day, "J1"), incident("I2", day, "J1", itype="Loss")]))
+
+
+def counts(stats):
+    return {(r.dimension, r.segment): (r.numerator, r.denominator) for r in stats.collect()}
+
+
+def test_segments_are_gathered_one_id_at_a_time(spark):
+    found = small_mart(spark).exception_segment_stats
+    plan = found._jdf.queryExecution().executedPlan().toString()
     assert "collect_set" in plan and "ObjectHashAggregate" not in plan
+    assert counts(found).items() >= {("site", "North Depot"): (2, 1), ("site", "South Depot"): (0, 1), ("category", "Delay"): (2, 1),
+                                     ("incident_type", "Loss"): (1, 1), ("incident_type", "No incident"): (0, 1)}.items()
 
 
 def test_jobs_are_not_sent_again_to_count_their_segments(spark, sf0001):
@@ -60,17 +77,20 @@ def test_jobs_are_not_sent_again_to_count_their_segments(spark, sf0001):
     assert not re.search(r"Exchange hashpartitioning\(date#\d+, job_id#", plan)
 
 
-def test_communications_are_sent_without_their_labels(spark, sf0001):
+def test_communications_are_sent_without_their_labels(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-        plan = OpsMart(spark, sf0001).sla_segment_stats._jdf.queryExecution().explainString(formatted)
+        found = small_mart(spark).sla_segment_stats
+        plan = found._jdf.queryExecution().explainString(formatted)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     sent = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(job_id", plan)
     assert any("breached_bool" in columns for columns in sent)
     assert not any("site_name" in columns or "customer_tier" in columns for columns in sent)
+    assert counts(found).items() >= {("site", "North Depot"): (2, 3), ("customer_tier", "Gold"): (2, 3), ("incident_type", "Loss"): (1, 1),
+                                     ("incident_type", "No incident"): (0, 1)}.items()
 
 
 def test_alerts_of_a_broken_run_are_not_sent_again(spark, sf0001, tmp_path):
